@@ -31,16 +31,17 @@ from pyspark.sql import functions as F
 
 BUCKET_COL = "_order_bucket"
 
-_OPS = ("sum", "max", "min", "nearest")
+_OPS = ("sum", "max", "min", "nearest", "collect")
 
 
 @dataclass(frozen=True)
 class Scan:
     """One scanned column.
 
-    ``op`` is ``sum``, ``max``, ``min`` or ``nearest``; ``nearest`` is the closest
-    non-null value in scan direction (the latest one before a row for a forward
-    scan, the next one after it for a reverse scan).  ``inclusive`` decides whether
+    ``op`` is ``sum``, ``max``, ``min``, ``nearest`` or ``collect``; ``nearest`` is
+    the closest non-null value in scan direction (the latest one before a row for a
+    forward scan, the next one after it for a reverse scan) and ``collect`` gathers
+    all values so far into an array in no particular order (sort it afterwards).  ``inclusive`` decides whether
     the row itself takes part; ``reverse`` scans from the end.
     """
 
@@ -108,6 +109,8 @@ def _window_value(spec: Scan, v: Column, w) -> Column:
         return F.max(v).over(frame)
     if spec.op == "min":
         return F.min(v).over(frame)
+    if spec.op == "collect":
+        return F.collect_list(v).over(frame)
     if spec.reverse:
         return F.first(v, ignorenulls=True).over(frame)
     return F.last(v, ignorenulls=True).over(frame)
@@ -120,6 +123,8 @@ def _bucket_summary(spec: Scan, v: Column, order_struct: Column) -> Column:
         return F.max(v)
     if spec.op == "min":
         return F.min(v)
+    if spec.op == "collect":
+        return F.collect_list(v)
     ranked = F.when(v.isNotNull(), order_struct)
     return F.min_by(v, ranked) if spec.reverse else F.max_by(v, ranked)
 
@@ -136,6 +141,8 @@ def _carry_value(spec: Scan, v: Column, w) -> Column:
         return F.max(v).over(frame)
     if spec.op == "min":
         return F.min(v).over(frame)
+    if spec.op == "collect":
+        return F.flatten(F.collect_list(v).over(frame))
     if spec.reverse:
         return F.first(v, ignorenulls=True).over(frame)
     return F.last(v, ignorenulls=True).over(frame)
@@ -148,6 +155,8 @@ def _combine(spec: Scan, within: Column, carried: Column) -> Column:
         return F.greatest(within, carried)
     if spec.op == "min":
         return F.least(within, carried)
+    if spec.op == "collect":
+        return F.when(carried.isNull(), within).otherwise(F.concat(carried, within))
     return F.coalesce(within, carried)
 
 

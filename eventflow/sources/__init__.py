@@ -1,3 +1,5 @@
 """Readers for the inputs the jobs consume."""
 
-from eventflow.sources.tables import read_table  # noqa: F401
+from eventflow.sources.tables import read_table
+
+__all__ = ["read_table"]
