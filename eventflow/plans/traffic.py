@@ -571,3 +571,55 @@ def iterate_until_even(spark: SparkSession, base_dir: str) -> DataFrame:
                    step=lambda df: df.withColumn("value", F.when(odd, F.col("value") - 1)
                                                  .otherwise(F.col("value"))),
                    leaves=F.pmod(F.col("value"), F.lit(2)) == 0)
+
+
+# ---------------------------------------------------------------- raw export ETL
+TRAFFIC_FEED_ETL_SQL = """
+WITH s AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN rtrim(line, ',') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, ','), ',') END AS f
+  FROM camera_log WHERE line <> ''),
+c AS (SELECT *, len(f) >= 7 AND regexp_full_match(trim(f[7], ' '), '[0-9]+') AS ok FROM s
+      WHERE f[1] IS DISTINCT FROM 'monitor_id')
+SELECT file_name, line_no, line, coalesce(ok, false) AS ok,
+       CASE WHEN ok THEN replace(f[1], '''', '') || chr(9) || replace(f[3], '''', '') || chr(9)
+                         || replace(f[5], '''', '') || chr(9) || trim(f[7], ' ') END AS record
+FROM c
+"""
+
+# Header field that marks the first line of an export file.
+EXPORT_HEADER_FIELD = "monitor_id"
+
+
+def clean_export_lines(lines: DataFrame) -> DataFrame:
+    """Classify raw camera export lines and build traffic records from the usable ones.
+
+    Empty lines and header lines are skipped.  A line is ok with at least seven
+    comma-separated fields and a whole-number speed in field 6 (spaces trimmed);
+    its record is monitor, plate and time with quotes removed, then the speed,
+    joined by tabs.  Other lines are kept with ``ok = false`` for quarantine.
+    """
+    f = split_dropping_trailing(F.col("line"), ",")
+    staged = lines.where(F.col("line") != "").withColumn("_f", f)
+    staged = staged.where(~F.coalesce(F.get(F.col("_f"), 0) == EXPORT_HEADER_FIELD, F.lit(False)))
+    speed = F.trim(F.get(F.col("_f"), 6))
+    ok = F.coalesce((F.size("_f") >= 7) & speed.rlike("^[0-9]+$"), F.lit(False))
+
+    def unquoted(i):
+        return F.regexp_replace(F.get(F.col("_f"), i), "'", "")
+
+    record = F.concat_ws("\t", unquoted(0), unquoted(2), unquoted(4), speed)
+    return (staged.withColumn("ok", ok)
+            .withColumn("record", F.when(F.col("ok"), record))
+            .drop("_f"))
+
+
+def traffic_feed_etl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw camera export lines turned into tab-separated traffic records.
+
+    Columns ``file_name, line_no, line, ok, record``; rows with ``ok`` false are
+    the quarantine output, the others are published to the traffic topic.
+    """
+    lines = read_table(spark, base_dir, "camera_log")
+    return clean_export_lines(lines).select("file_name", "line_no", "line", "ok", "record")
