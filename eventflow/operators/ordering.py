@@ -56,10 +56,20 @@ class Scan:
             raise ValueError(f"unknown scan op {self.op!r}; use one of {_OPS}")
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """Bucket count: enough ranges to keep every task of the cluster busy."""
+def default_buckets(df: DataFrame) -> int:
+    """Bucket count that grows with the input.
+
+    At least one bucket per input partition (so a bucket holds about one input
+    split's rows, however large the table) and at least one per shuffle partition
+    and core, so every task of the cluster has a range to scan.
+    """
+    spark = df.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, spark.sparkContext.defaultParallelism, 2)
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        splits = 0
+    return max(shuffle, spark.sparkContext.defaultParallelism, splits, 2)
 
 
 def with_order_buckets(df: DataFrame, order_col: str, buckets: int | None = None,
@@ -73,8 +83,7 @@ def with_order_buckets(df: DataFrame, order_col: str, buckets: int | None = None
     """
     from pyspark.ml.feature import Bucketizer
 
-    spark = df.sparkSession
-    n = buckets or default_buckets(spark)
+    n = buckets or default_buckets(df)
     as_double = F.coalesce(F.col(order_col).cast("double"), F.lit(float("-inf")))
     if n <= 1:
         return df.withColumn(bucket_col, F.lit(0))

@@ -20,20 +20,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 
-def table_function(df: DataFrame, udtf_class, arg_cols: Sequence[str], keep: Sequence[str] = ()
-                   ) -> DataFrame:
-    """Apply a Python UDTF class to every row, keeping ``keep`` columns beside its output."""
+def table_function(df: DataFrame, udtf_class, arg_cols: Sequence[str], keep: Sequence[str] = (),
+                   name: str | None = None) -> DataFrame:
+    """Apply a Python UDTF class to every row laterally, keeping ``keep`` columns beside its output.
+
+    The function is registered under ``name`` (default: the class name) and the
+    input is exposed to SQL as a uniquely named temporary view.
+    """
+    import uuid
+
     from pyspark.sql.functions import udtf
 
     fn = udtf_class if hasattr(udtf_class, "func") else udtf(udtf_class)
-    name = f"eventflow_udtf_{abs(hash(fn.func.__name__)) % 10_000}"
-    df.sparkSession.udtf.register(name, fn)
-    view = f"eventflow_input_{abs(id(df)) % 10_000}"
+    fn_name = name or fn.func.__name__.lower()
+    df.sparkSession.udtf.register(fn_name, fn)
+    view = f"table_function_input_{uuid.uuid4().hex[:12]}"
     df.createOrReplaceTempView(view)
     keep_sql = ", ".join(f"t.`{c}`" for c in keep)
     args = ", ".join(f"t.`{c}`" for c in arg_cols)
     return df.sparkSession.sql(
-        f"SELECT {keep_sql + ', ' if keep_sql else ''}f.* FROM {view} t, LATERAL {name}({args}) f")
+        f"SELECT {keep_sql + ', ' if keep_sql else ''}f.* FROM {view} t, LATERAL {fn_name}({args}) f")
 
 
 def map_with_resource(df: DataFrame, open_resource: Callable[[], Any],
@@ -59,12 +65,17 @@ def map_with_resource(df: DataFrame, open_resource: Callable[[], Any],
 @dataclass(frozen=True)
 class Accumulator:
     """A mergeable aggregate: ``create() -> acc``, ``add(acc, row) -> acc``,
-    ``merge(a, b) -> acc`` and ``result(acc) -> tuple`` of output values."""
+    ``merge(a, b) -> acc`` and ``result(acc) -> tuple`` of output values.
+
+    ``fold_frame(rows) -> acc`` may fold a whole pandas frame of one key at once;
+    it must equal adding the rows one by one and is used when given.
+    """
 
     create: Callable[[], Any]
     add: Callable[[Any, dict], Any]
     merge: Callable[[Any, Any], Any]
     result: Callable[[Any], tuple]
+    fold_frame: Callable[[pd.DataFrame], Any] | None = None
 
 
 def aggregate_with(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
@@ -82,6 +93,12 @@ def aggregate_with(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str]
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict = {}
         for batch in batches:
+            if acc.fold_frame is not None:
+                for k, rows in batch.groupby(keys, dropna=False, sort=False):
+                    k = tuple(None if pd.isna(v) else v for v in (k if isinstance(k, tuple) else (k,)))
+                    part = acc.fold_frame(rows)
+                    accs[k] = acc.merge(accs[k], part) if k in accs else part
+                continue
             for row in batch.to_dict("records"):
                 k = tuple(row[c] for c in keys)
                 accs[k] = acc.add(accs[k] if k in accs else acc.create(), row)

@@ -68,7 +68,10 @@ def expand_counts(counts: DataFrame, n: Column, value_col: str, keys: Sequence[s
                .where(F.col("_n_values") > 0)
                .withColumn("_chunk", F.explode(F.sequence(
                    first_chunk, F.floor((F.col("_n_values") - 1) / chunk).cast("long")))))
-    spread = chunked.repartition(*[F.col(k) for k in keys], F.col("_chunk"))
+    # A fixed partition count: the rows multiply after this shuffle, so adaptive
+    # coalescing by shuffled bytes would pack too much work into few tasks.
+    n = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunked.repartition(n, *[F.col(k) for k in keys], F.col("_chunk"))
     lo = F.col("_chunk") * chunk
     hi = F.least(lo + chunk, F.col("_n_values")) - 1
     return (spread.withColumn("_idx", F.explode(F.sequence(lo, hi)))

@@ -282,7 +282,7 @@ def window_speed_extremes(spark: SparkSession, base_dir: str, size_ms: int = 1_8
     """
     rows = _sliding_input(spark, base_dir)
     key = F.struct("speed", "pass_seq")
-    chunk_ms = 2 * size_ms
+    chunk_ms = size_ms
     placed = assign_chunks(rows, "t", size_ms, slide_ms, chunk_ms)
     # A pane is a slide-sized slice; every window is a union of whole panes, so
     # rows are reduced per pane before being expanded into windows.
