@@ -57,19 +57,15 @@ class Scan:
 
 
 def default_buckets(df: DataFrame) -> int:
-    """Bucket count that grows with the input.
+    """Bucket count: one range per shuffle partition (and at least one per core).
 
-    At least one bucket per input partition (so a bucket holds about one input
-    split's rows, however large the table) and at least one per shuffle partition
-    and core, so every task of the cluster has a range to scan.
+    Jobs over large tables size ``spark.sql.shuffle.partitions`` to the data, so a
+    bucket then holds about one shuffle partition's worth of rows; pass an explicit
+    count to :func:`scan` to override.
     """
     spark = df.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        splits = 0
-    return max(shuffle, spark.sparkContext.defaultParallelism, splits, 2)
+    return max(shuffle, spark.sparkContext.defaultParallelism, 2)
 
 
 def with_order_buckets(df: DataFrame, order_col: str, buckets: int | None = None,

@@ -143,17 +143,11 @@ def _speed_result(acc: tuple) -> tuple:
 
 # Mean and standard deviation of speeds, as a mergeable accumulator of exact
 # integer (count, sum, sum of squares); partial accumulators merge by adding.
-def _fold_speeds(rows: pd.DataFrame) -> tuple:
-    speeds = [int(v) for v in rows["speed"].dropna()]
-    return (len(speeds), sum(speeds), sum(v * v for v in speeds))
-
-
 SPEED_MOMENTS = Accumulator(
     create=lambda: (0, 0, 0),
     add=_add_speed,
     merge=lambda a, b: (a[0] + b[0], a[1] + b[1], a[2] + b[2]),
     result=_speed_result,
-    fold_frame=_fold_speeds,
 )
 
 CUSTOM_AGGREGATE_SQL = """
