@@ -240,35 +240,36 @@ def map_with_resource(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- window apply
 WINDOW_APPLY_SQL = """
 WITH p AS (
-  SELECT monitor_id, speed,
+  SELECT city_id, speed,
          epoch_ms(TRY_STRPTIME(event_time, '%Y-%m-%d %H:%M:%S')) AS t
   FROM car_passes
   WHERE regexp_full_match(event_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'))
-SELECT monitor_id, CAST(t // 86400000 * 86400000 AS BIGINT) AS window_start_ms,
+SELECT city_id, CAST(t // 86400000 * 86400000 AS BIGINT) AS window_start_ms,
        CAST(t // 86400000 * 86400000 + 86400000 AS BIGINT) AS window_end_ms,
        count(*) AS passes, median(speed) AS median_speed
-FROM p WHERE t IS NOT NULL GROUP BY monitor_id, t // 86400000
+FROM p WHERE t IS NOT NULL GROUP BY city_id, t // 86400000
 """
 
 
 def _window_summary(key: tuple, start: int, end: int, rows: pd.DataFrame) -> pd.DataFrame:
     speeds = rows["speed"].dropna()
     return pd.DataFrame([{
-        "monitor_id": key[0], "window_start_ms": start, "window_end_ms": end,
+        "city_id": key[0], "window_start_ms": start, "window_end_ms": end,
         "passes": len(rows), "median_speed": float(speeds.median()) if len(speeds) else None,
     }])
 
 
 def window_apply(spark: SparkSession, base_dir: str, size_ms: int = 86_400_000) -> DataFrame:
-    """Daily windows per checkpoint handed whole to a function computing the median speed.
+    """Daily windows per city handed whole to a function computing the median speed.
 
-    Columns ``monitor_id, window_start_ms, window_end_ms, passes, median_speed``.
+    Columns ``city_id, window_start_ms, window_end_ms, passes, median_speed`` (passes
+    without a city form their own group).
     """
     passes = read_table(spark, base_dir, "car_passes")
     timed = (passes.withColumn("t", exact_time_ms(F.col("event_time")))
-             .where(F.col("t").isNotNull()).select("monitor_id", "t", "speed"))
-    return apply_per_window(timed, ["monitor_id"], "t", size_ms, _window_summary,
-                            "monitor_id string, window_start_ms long, window_end_ms long, "
+             .where(F.col("t").isNotNull()).select("city_id", "t", "speed"))
+    return apply_per_window(timed, ["city_id"], "t", size_ms, _window_summary,
+                            "city_id string, window_start_ms long, window_end_ms long, "
                             "passes long, median_speed double")
 
 
@@ -289,6 +290,7 @@ def keyed_process(spark: SparkSession, base_dir: str, timeout_ms: int = 9_000) -
         order_events_with_time,
         run_keyed,
     )
+    from eventflow.streaming.word_count import start_with_state_partitions
 
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
@@ -296,8 +298,9 @@ def keyed_process(spark: SparkSession, base_dir: str, timeout_ms: int = 9_000) -
     out = run_keyed(events, "oid", OrderTimeoutProcessor(timeout_ms), ORDER_OUTPUT_SCHEMA,
                     event_time_col="event_ts")
     root = scratch_path(spark, "keyed-process")
-    query = (out.writeStream.format("parquet").option("path", f"{root}/out")
-             .option("checkpointLocation", f"{root}/checkpoint").outputMode("append")
-             .trigger(availableNow=True).start())
+    writer = (out.writeStream.format("parquet").option("path", f"{root}/out")
+              .option("checkpointLocation", f"{root}/checkpoint").outputMode("append")
+              .trigger(availableNow=True))
+    query = start_with_state_partitions(writer, spark, 2 * spark.sparkContext.defaultParallelism)
     query.awaitTermination()
     return spark.read.schema(ORDER_OUTPUT_SCHEMA).parquet(f"{root}/out")

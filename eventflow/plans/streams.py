@@ -29,8 +29,11 @@ def _run_totals(spark: SparkSession, base_dir: str, name: str, max_files: int =
     root = scratch_path(spark, name)
     log = UpsertLog(f"{root}/totals", keys=["word"], values=["cnt"])
     lines = watch_table_files(spark, base_dir, "text_lines", max_files_per_trigger=max_files)
+    # State partitions follow the cluster's cores: the word vocabulary, not the
+    # input volume, decides how much state there is.
     query = start_word_totals(lines, log.write, checkpoint=f"{root}/checkpoint",
-                              available_now=True)
+                              available_now=True,
+                              state_partitions=2 * spark.sparkContext.defaultParallelism)
     query.awaitTermination()
     return log
 

@@ -27,6 +27,24 @@ from eventflow.streaming.sinks import UpsertLog
 BatchWriter = Callable[[DataFrame, int], None]
 
 
+def start_with_state_partitions(writer, spark, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer``; a new query's state store gets ``state_partitions`` partitions.
+
+    The count is fixed in the checkpoint when a query first starts (it is read from
+    ``spark.sql.shuffle.partitions``), so it is set only around ``start()`` and the
+    session setting is restored afterwards.  A restarted query keeps its count.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -43,19 +61,22 @@ def word_totals(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def start_word_totals(lines: DataFrame, sink: BatchWriter, checkpoint: str,
                       available_now: bool = False, interval: str | None = "1 second",
-                      line_col: str = "line", query_name: str | None = None) -> StreamingQuery:
+                      line_col: str = "line", query_name: str | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Keep running per-word totals of a line stream and send changed totals to ``sink``.
 
     ``sink(df, batch_id)`` receives ``word, cnt`` for every word whose total changed
     in the micro-batch; it must be idempotent per ``batch_id``.  Progress and the
-    totals are checkpointed under ``checkpoint`` every trigger.
+    totals are checkpointed under ``checkpoint`` every trigger.  ``state_partitions``
+    sizes the state store of a new query (default: the session's shuffle partitions).
     """
     writer = (word_totals(lines, line_col).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(sink))
     if query_name:
         writer = writer.queryName(query_name)
-    return _trigger(writer, available_now, interval).start()
+    return start_with_state_partitions(_trigger(writer, available_now, interval),
+                                       lines.sparkSession, state_partitions)
 
 
 def running_counts_batch(batch: DataFrame, batch_id: int, state: UpsertLog,

@@ -100,4 +100,4 @@ def test_random_partition_is_repeatable(spark, odd_dir):
 def test_window_apply_sees_whole_windows(spark, odd_dir):
     got = extensions.window_apply(spark, odd_dir)
     assert got.where("passes < 1").count() == 0
-    assert got.select("monitor_id", "window_start_ms").distinct().count() == got.count()
+    assert got.select("city_id", "window_start_ms").distinct().count() == got.count()
