@@ -271,8 +271,13 @@ def _sliding_input(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("pass_seq", "car_id", "speed", "t"))
 
 
+# Time chunk that owns a group of sliding windows: small enough that the chunks
+# spread evenly over the tasks, large enough that a row is copied to few chunks.
+SLIDING_CHUNK_MS = 300_000
+
+
 def window_speed_extremes(spark: SparkSession, base_dir: str, size_ms: int = 1_800_000,
-                          slide_ms: int = 5_000) -> DataFrame:
+                          slide_ms: int = 5_000, chunk_ms: int = SLIDING_CHUNK_MS) -> DataFrame:
     """Slowest and fastest vehicle of every sliding window over all traffic.
 
     Columns ``window_start_ms, window_end_ms, passes, min_speed, max_speed,
@@ -282,7 +287,6 @@ def window_speed_extremes(spark: SparkSession, base_dir: str, size_ms: int = 1_8
     """
     rows = _sliding_input(spark, base_dir)
     key = F.struct("speed", "pass_seq")
-    chunk_ms = size_ms
     placed = assign_chunks(rows, "t", size_ms, slide_ms, chunk_ms)
     # A pane is a slide-sized slice; every window is a union of whole panes, so
     # rows are reduced per pane before being expanded into windows.
@@ -314,7 +318,7 @@ FROM w
 
 
 def window_speed_sorted(spark: SparkSession, base_dir: str, size_ms: int = 1_800_000,
-                        slide_ms: int = 5_000) -> DataFrame:
+                        slide_ms: int = 5_000, chunk_ms: int = SLIDING_CHUNK_MS) -> DataFrame:
     """Every reading of every sliding window, ranked by speed (ties by arrival).
 
     Columns ``window_start_ms, window_end_ms, pass_seq, car_id, speed, rank``.
@@ -324,7 +328,7 @@ def window_speed_sorted(spark: SparkSession, base_dir: str, size_ms: int = 1_800
     from pyspark.sql import Window
 
     rows = _sliding_input(spark, base_dir)
-    expanded = slide_in_chunks(rows, "t", size_ms, slide_ms)
+    expanded = slide_in_chunks(rows, "t", size_ms, slide_ms, chunk_ms=chunk_ms)
     w = Window.partitionBy(CHUNK_COL, "window_start_ms").orderBy("speed", "pass_seq")
     return expanded.select("window_start_ms",
                            (F.col("window_start_ms") + size_ms).alias("window_end_ms"),

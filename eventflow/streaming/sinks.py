@@ -122,6 +122,43 @@ def write_key_values(df: DataFrame, client_factory: Callable[[], object], key_co
     df.select(key_col, value_col).foreachPartition(write_partition)
 
 
+def set_keys_with_replies(df: DataFrame, client_factory: Callable[[], object], key_col: str,
+                          value_col: str) -> DataFrame:
+    """Set every ``key_col -> value_col`` pair and return the store's reply for each write.
+
+    One client per task, opened when the task starts and closed when it ends;
+    columns ``key, value, reply``.
+    """
+    import pandas as pd
+
+    def run(batches):
+        client = client_factory()
+        try:
+            for batch in batches:
+                replies = [str(client.set(k, v)) for k, v in zip(batch[key_col], batch[value_col])]
+                yield pd.DataFrame({"key": batch[key_col], "value": batch[value_col],
+                                    "reply": replies})
+        finally:
+            close = getattr(client, "close", None)
+            if close is not None:
+                close()
+
+    return df.select(key_col, value_col).mapInPandas(run, "key string, value string, reply string")
+
+
+def start_topic_sink(records: DataFrame, bootstrap_servers: str, checkpoint: str,
+                     topic: str | None = None, options: dict | None = None):
+    """Continuously publish a stream of ``key``/``value`` records (at-least-once)."""
+    writer = (records.writeStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("checkpointLocation", checkpoint))
+    if topic is not None:
+        writer = writer.option("topic", topic)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    return writer.start()
+
+
 def write_topic(records: DataFrame, bootstrap_servers: str, topic: str | None = None,
                 options: dict | None = None) -> None:
     """Publish ``key``/``value`` (and optional ``topic``) columns to a message broker."""

@@ -133,3 +133,28 @@ def start_bucketed_text_sink(lines: DataFrame, path: str, checkpoint: str,
               .option("path", path).option("checkpointLocation", checkpoint)
               .option("maxRecordsPerFile", max_records_per_file).outputMode("append"))
     return _trigger(writer, available_now, None if available_now else interval).start()
+
+
+def processing_time_window_counts(lines: DataFrame, size: str = "10 seconds",
+                                  line_col: str = "line") -> DataFrame:
+    """Word counts per processing-time window of a line stream: ``window_start_ms, window_end_ms, word, cnt``.
+
+    The first token of each line (its event time) is not a word.  Rows are stamped
+    with the processing time on arrival; a window's row is emitted once it closes.
+    """
+    stamped = lines.withColumn("_proc_ts", F.current_timestamp())
+    words = tokenize(stamped, line_col=line_col, keep=["_proc_ts"], token_col="word",
+                     skip_first=True)
+    return (words.withWatermark("_proc_ts", "0 seconds")
+            .groupBy(F.window("_proc_ts", size), "word").agg(F.count(F.lit(1)).alias("cnt"))
+            .select(F.unix_millis(F.col("window.start")).alias("window_start_ms"),
+                    F.unix_millis(F.col("window.end")).alias("window_end_ms"), "word", "cnt"))
+
+
+def start_window_append(counts: DataFrame, sink: BatchWriter, checkpoint: str,
+                        interval: str = "1 second", available_now: bool = False) -> StreamingQuery:
+    """Append each closed window's rows to ``sink`` (for example a ``JdbcUpsert`` keyed by
+    window and word, so a replayed batch adds no duplicate rows)."""
+    writer = (counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(sink))
+    return _trigger(writer, available_now, interval).start()
