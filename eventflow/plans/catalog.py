@@ -46,6 +46,8 @@ JOBS = {
     "window_speed_extremes": traffic.window_speed_extremes,
     "window_speed_sorted": traffic.window_speed_sorted,
     "iterate_until_even": traffic.iterate_until_even,
+    "checkpoint_transitions": traffic.checkpoint_transitions,
+    "monitor_top_speeds": traffic.monitor_top_speeds,
     "order_timeout": events.order_timeout,
     "failed_login_detection": events.failed_login_detection,
     "login_success_window": events.login_success_window,
@@ -115,6 +117,8 @@ REFERENCE_SQL = {
     "window_speed_extremes": traffic.WINDOW_SPEED_EXTREMES_SQL,
     "window_speed_sorted": traffic.WINDOW_SPEED_SORTED_SQL,
     "iterate_until_even": traffic.ITERATE_UNTIL_EVEN_SQL,
+    "checkpoint_transitions": traffic.CHECKPOINT_TRANSITIONS_SQL,
+    "monitor_top_speeds": traffic.MONITOR_TOP_SPEEDS_SQL,
     "order_timeout": events.ORDER_TIMEOUT_SQL,
     "failed_login_detection": events.FAILED_LOGIN_DETECTION_SQL,
     "login_success_window": events.LOGIN_SUCCESS_WINDOW_SQL,

@@ -627,3 +627,65 @@ def traffic_feed_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     lines = read_table(spark, base_dir, "camera_log")
     return clean_export_lines(lines).select("file_name", "line_no", "line", "ok", "record")
+
+
+# ---------------------------------------------------------------- added reports
+MONITOR_TOP_SPEEDS_SQL = f"""
+WITH p AS (SELECT monitor_id, CAST(to_timestamp(t / 1000) AS DATE) AS day, pass_seq, car_id, speed
+           FROM ({TIMED_PASSES_SQL}) WHERE t IS NOT NULL AND speed IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY monitor_id, day
+                                   ORDER BY speed DESC, pass_seq) AS rank FROM p)
+SELECT monitor_id, day, rank, pass_seq, car_id, speed FROM r WHERE rank <= 3
+"""
+
+
+def monitor_top_speeds(spark: SparkSession, base_dir: str, k: int = 3,
+                       salt_buckets: int = 64) -> DataFrame:
+    """The ``k`` fastest passes per checkpoint and UTC day (ties: earlier arrival first).
+
+    Columns ``monitor_id, day, rank, pass_seq, car_id, speed``.  Each checkpoint-day
+    is first cut into ``salt_buckets`` slices by a hash of the pass; every slice
+    keeps its own top ``k``, and only those candidates are ranked together, so a
+    busy checkpoint never sorts all its passes in one task.
+    """
+    from pyspark.sql import Window
+
+    p = (timed_passes(spark, base_dir).where(F.col("speed").isNotNull())
+         .select("monitor_id", "pass_seq", "car_id", "speed",
+                 F.date_from_unix_date(F.floor(F.col("t") / F.lit(86_400_000)).cast("int"))
+                 .alias("day")))
+    order = [F.col("speed").desc(), F.col("pass_seq")]
+    salted = p.withColumn("_slice", F.pmod(F.xxhash64("pass_seq"), F.lit(salt_buckets)))
+    w_slice = Window.partitionBy("monitor_id", "day", "_slice").orderBy(*order)
+    candidates = (salted.withColumn("_r", F.row_number().over(w_slice))
+                  .where(F.col("_r") <= k).drop("_r", "_slice"))
+    w_group = Window.partitionBy("monitor_id", "day").orderBy(*order)
+    return (candidates.withColumn("rank", F.row_number().over(w_group).cast("long"))
+            .where(F.col("rank") <= k)
+            .select("monitor_id", "day", "rank", "pass_seq", "car_id", "speed"))
+
+
+CHECKPOINT_TRANSITIONS_SQL = f"""
+WITH p AS (SELECT car_id, monitor_id, t, pass_seq FROM ({TIMED_PASSES_SQL})
+           WHERE t IS NOT NULL AND car_id <> '{UNREAD_PLATE}'),
+s AS (SELECT car_id, lag(monitor_id) OVER (PARTITION BY car_id ORDER BY t, pass_seq) AS from_monitor,
+             monitor_id AS to_monitor FROM p)
+SELECT from_monitor, to_monitor, count(*) AS moves, count(DISTINCT car_id) AS cars
+FROM s WHERE from_monitor IS NOT NULL GROUP BY from_monitor, to_monitor
+"""
+
+
+def checkpoint_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flows between consecutive checkpoints of each vehicle's event-time path.
+
+    Columns ``from_monitor, to_monitor, moves, cars``: how often a vehicle passed
+    ``to_monitor`` right after ``from_monitor`` and how many distinct vehicles did.
+    The previous checkpoint per plate comes from the distributed ordered scan, so
+    frequent plates are spread over many tasks.
+    """
+    p = _trajectory_input(spark, base_dir)
+    prev = scan(p, ["t", "pass_seq"], [Scan("from_monitor", "nearest", F.col("monitor_id"),
+                                            inclusive=False)], partition_by=["car_id"])
+    return (prev.where(F.col("from_monitor").isNotNull())
+            .groupBy("from_monitor", F.col("monitor_id").alias("to_monitor"))
+            .agg(F.count(F.lit(1)).alias("moves"), F.countDistinct("car_id").alias("cars")))
