@@ -26,11 +26,14 @@ class UpsertLog:
 
     ``write(df, batch_id)`` replaces folder ``batch_id=<n>`` (so a replayed batch
     writes the same content again); ``current()`` returns, per key, the row of the
-    latest batch (optionally only batches before ``before``).
+    latest batch (optionally only batches before ``before``).  ``compact(upto)``
+    stores the table as of batch ``upto`` in a sibling folder, after which reads
+    start from that snapshot and only scan the batches written since.
     """
 
     def __init__(self, path: str, keys: Sequence[str], values: Sequence[str]):
         self.path = path.rstrip("/")
+        self.snapshots = f"{self.path}_snapshots"
         self.keys = list(keys)
         self.values = list(values)
 
@@ -38,21 +41,51 @@ class UpsertLog:
         (df.select(*self.keys, *self.values).write.mode("overwrite")
          .parquet(f"{self.path}/{BATCH_COL}={batch_id}"))
 
-    def exists(self, spark: SparkSession) -> bool:
+    @staticmethod
+    def _readable(spark: SparkSession, path: str) -> bool:
         try:
-            spark.read.parquet(self.path).limit(0).collect()
+            spark.read.parquet(path).limit(0).collect()
             return True
         except Exception:
             return False
 
-    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+    def exists(self, spark: SparkSession) -> bool:
+        return self._readable(spark, self.path)
+
+    def _latest_snapshot(self, spark: SparkSession, before: int | None) -> int | None:
+        if not self._readable(spark, self.snapshots):
+            return None
+        snaps = spark.read.parquet(self.snapshots).select("upto").distinct()
+        if before is not None:
+            snaps = snaps.where(F.col("upto") < before)
+        row = snaps.agg(F.max("upto")).first()
+        return None if row is None else row[0]
+
+    def current(self, spark: SparkSession, before: int | None = None,
+                snapshot_below: int | None = None) -> DataFrame:
         log = spark.read.parquet(self.path)
         if before is not None:
             log = log.where(F.col(BATCH_COL) < before)
+        snapshot = self._latest_snapshot(spark, snapshot_below if snapshot_below is not None
+                                         else before)
+        if snapshot is not None:
+            base = (spark.read.parquet(self.snapshots).where(F.col("upto") == snapshot)
+                    .select(*self.keys, *self.values, F.col("upto").alias(BATCH_COL)))
+            log = base.unionByName(log.where(F.col(BATCH_COL) > snapshot)
+                                   .select(*self.keys, *self.values, BATCH_COL))
         latest = F.max_by(F.struct(*self.values), F.col(BATCH_COL)).alias("_v")
         return (log.groupBy(*self.keys).agg(latest)
                 .select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values]))
 
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Store the table as of batch ``upto`` (replaces an earlier snapshot of ``upto``).
+
+        The snapshot is built from older snapshots and batches only, never from the
+        folder it replaces.
+        """
+        (self.current(spark, before=upto + 1, snapshot_below=upto).write.mode("overwrite")
+         .parquet(f"{self.snapshots}/upto={upto}"))
+
 
 class JdbcUpsert:
     """Merge each micro-batch into a relational table keyed by ``keys``.

@@ -98,18 +98,21 @@ def running_counts_batch(batch: DataFrame, batch_id: int, state: UpsertLog,
 def start_running_counts(lines: DataFrame, emit: BatchWriter, state: UpsertLog,
                          checkpoint: str, order_cols: Sequence[str],
                          available_now: bool = False, interval: str | None = "1 second",
-                         line_col: str = "line") -> StreamingQuery:
+                         line_col: str = "line", compact_every: int = 20) -> StreamingQuery:
     """Emit ``order_cols, pos, word, cnt`` for every word occurrence of a line stream.
 
     ``emit(df, batch_id)`` must be idempotent per batch (write to a folder named by
     the batch id, publish with keys, ...).  After emitting, the batch's new totals
-    are recorded in ``state`` under the same batch id.
+    are recorded in ``state`` under the same batch id, and every ``compact_every``
+    batches the state is compacted so later batches read a bounded history.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         counted = running_counts_batch(batch, batch_id, state, order_cols, line_col)
         emit(counted, batch_id)
         totals = counted.groupBy("word").agg(F.max("cnt").alias("cnt"))
         state.write(totals, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            state.compact(batch.sparkSession, batch_id)
 
     writer = (lines.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(process))

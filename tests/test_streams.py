@@ -98,3 +98,17 @@ def test_upsert_log_replay_is_idempotent(spark, scratch_dir):
     log.write(second, 1)
     assert sorted(tuple(r) for r in log.current(spark).collect()) == [("a", 2), ("b", 1)]
     assert sorted(tuple(r) for r in log.current(spark, before=1).collect()) == [("a", 1), ("b", 1)]
+
+
+def test_upsert_log_reads_from_snapshots(spark, scratch_dir):
+    log = UpsertLog(os.path.join(scratch_dir, "log"), ["k"], ["v"])
+    for batch_id in range(5):
+        rows = [("a", batch_id)] + ([("b", 10 * batch_id)] if batch_id % 2 == 0 else [])
+        log.write(spark.createDataFrame(rows, "k string, v long"), batch_id)
+        if batch_id == 2:
+            log.compact(spark, 2)
+    assert sorted(tuple(r) for r in log.current(spark).collect()) == [("a", 4), ("b", 40)]
+    assert sorted(tuple(r) for r in log.current(spark, before=3).collect()) == [("a", 2), ("b", 20)]
+    assert sorted(tuple(r) for r in log.current(spark, before=2).collect()) == [("a", 1), ("b", 0)]
+    log.compact(spark, 2)
+    assert sorted(tuple(r) for r in log.current(spark).collect()) == [("a", 4), ("b", 40)]
