@@ -274,6 +274,10 @@ def window_apply(spark: SparkSession, base_dir: str, size_ms: int = 86_400_000)
 
 
 # ---------------------------------------------------------------- keyed process
+# State store that keyed processors with timers run on.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def keyed_process(spark: SparkSession, base_dir: str, timeout_ms: int = 9_000) -> DataFrame:
     """Payment timeouts by a stateful processor with event-time timers over the order stream.
 
@@ -290,10 +294,8 @@ def keyed_process(spark: SparkSession, base_dir: str, timeout_ms: int = 9_000) -
         order_events_with_time,
         run_keyed,
     )
-    from eventflow.streaming.word_count import start_with_state_partitions
+    from eventflow.streaming.word_count import start_with_conf
 
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     events = order_events_with_time(watch_table_files(spark, base_dir, "order_events", 1))
     out = run_keyed(events, "oid", OrderTimeoutProcessor(timeout_ms), ORDER_OUTPUT_SCHEMA,
                     event_time_col="event_ts")
@@ -301,6 +303,9 @@ def keyed_process(spark: SparkSession, base_dir: str, timeout_ms: int = 9_000) -
     writer = (out.writeStream.format("parquet").option("path", f"{root}/out")
               .option("checkpointLocation", f"{root}/checkpoint").outputMode("append")
               .trigger(availableNow=True))
-    query = start_with_state_partitions(writer, spark, 2 * spark.sparkContext.defaultParallelism)
+    query = start_with_conf(writer, spark, {
+        "spark.sql.shuffle.partitions": 2 * spark.sparkContext.defaultParallelism,
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    })
     query.awaitTermination()
     return spark.read.schema(ORDER_OUTPUT_SCHEMA).parquet(f"{root}/out")

@@ -330,10 +330,12 @@ def window_speed_sorted(spark: SparkSession, base_dir: str, size_ms: int = 1_800
     rows = _sliding_input(spark, base_dir)
     expanded = slide_in_chunks(rows, "t", size_ms, slide_ms, chunk_ms=chunk_ms)
     w = Window.partitionBy(CHUNK_COL, "window_start_ms").orderBy("speed", "pass_seq")
-    return expanded.select("window_start_ms",
-                           (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
-                           "pass_seq", "car_id", "speed",
-                           F.row_number().over(w).cast("long").alias("rank"))
+    ranked = expanded.select("window_start_ms", "pass_seq", "car_id", "speed",
+                             F.row_number().over(w).alias("_rank"))
+    # Derived columns are added after the ranking so the sort carries only what it needs.
+    return ranked.select("window_start_ms",
+                         (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
+                         "pass_seq", "car_id", "speed", F.col("_rank").cast("long").alias("rank"))
 
 
 # ---------------------------------------------------------------- per-vehicle state

@@ -86,7 +86,12 @@ class OrderTimeoutProcessor(StatefulProcessor):
 def run_keyed(events: DataFrame, key: str, processor: StatefulProcessor, output_schema: str,
               time_mode: str = "EventTime", event_time_col: str | None = None,
               delay: str = "1 millisecond") -> DataFrame:
-    """Apply ``processor`` per ``key``; streams get a watermark on ``event_time_col``."""
+    """Apply ``processor`` per ``key``; streams get a watermark on ``event_time_col``.
+
+    In event-time mode rows at or behind the current watermark are dropped before
+    the processor sees them, and timers fire once the watermark passes them (a
+    micro-batch without new data runs for that).
+    """
     if events.isStreaming and event_time_col:
         events = events.withWatermark(event_time_col, delay)
     return events.groupBy(key).transformWithStateInPandas(

@@ -27,22 +27,31 @@ from eventflow.streaming.sinks import UpsertLog
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def start_with_state_partitions(writer, spark, state_partitions: int | None) -> StreamingQuery:
-    """Start ``writer``; a new query's state store gets ``state_partitions`` partitions.
+def start_with_conf(writer, spark, settings: dict) -> StreamingQuery:
+    """Start ``writer`` with session settings that apply to this new query only.
 
-    The count is fixed in the checkpoint when a query first starts (it is read from
-    ``spark.sql.shuffle.partitions``), so it is set only around ``start()`` and the
-    session setting is restored afterwards.  A restarted query keeps its count.
+    A streaming query keeps the settings it started with (the state store's
+    partition count and provider are also fixed in its checkpoint), so they are set
+    around ``start()`` and the session's previous values are restored afterwards.
     """
-    if not state_partitions:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def start_with_state_partitions(writer, spark, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer``; a new query's state store gets ``state_partitions`` partitions."""
+    if not state_partitions:
+        return writer.start()
+    return start_with_conf(writer, spark, {"spark.sql.shuffle.partitions": state_partitions})
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
