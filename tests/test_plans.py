@@ -42,8 +42,8 @@ def test_order_scans_do_not_sort_everything_in_one_task(spark, small_dir):
                words.running_word_count(spark, small_dir)):
         text = _explain(df)
         # Only the small per-bucket summaries may be gathered into one partition.
-        blocks = re.findall(
-            r"Exchange \(\d+\)\nInput \[\d+\]: \[([^\]]*)\]\nArguments: SinglePartition", text)
-        assert len(blocks) == text.count("Arguments: SinglePartition")
-        for block in blocks:
-            assert "_scan_b_" in block, block
+        lines = text.splitlines()
+        gathered = [lines[i - 1] for i, line in enumerate(lines)
+                    if line.startswith("Arguments: SinglePartition")]
+        for inputs in gathered:
+            assert inputs.startswith("Input") and "_scan_b_" in inputs, inputs
