@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.operators.joins import broadcast_if_bounded
-from eventflow.operators.ordering import Scan, scan
+from eventflow.operators.ordering import Scan, distinct_rank, scan
 
 
 def partition_by_key(df: DataFrame, n: int, *keys: str,
@@ -59,11 +59,7 @@ def deal_within_shards(df: DataFrame, shard_key: str, order_by: list[str], m: in
     never mix.  Positions come from a per-shard distributed scan, so one very large
     shard is still numbered by many tasks.
     """
-    from pyspark.sql import Window
-
-    names = df.select(shard_key).distinct()
-    ranked = names.withColumn("_shard", (F.dense_rank().over(Window.orderBy(shard_key)) - 1)
-                              .cast("long"))
+    ranked = distinct_rank(df, shard_key, rank_col="_shard")
     numbered = scan(df.withColumn("_one", F.lit(1).cast("long")), order_by,
                     [Scan("_pos", "sum", F.col("_one"), inclusive=False)],
                     partition_by=[shard_key])

@@ -228,3 +228,33 @@ def running_index(df: DataFrame, order_by: Sequence[str], name: str,
     w = weight if weight is not None else F.lit(1).cast("long")
     return scan(df, order_by, [Scan(name, "sum", w, inclusive=inclusive)],
                 partition_by=partition_by, buckets=buckets)
+
+
+def distinct_rank(df: DataFrame, col: str, rank_col: str = "rank",
+                  partitions: int | None = None, values_per_partition: int = 1_000_000
+                  ) -> DataFrame:
+    """0-based rank of every distinct value of ``col`` (any orderable type) in ascending order.
+
+    Distinct values are range-partitioned (one partition per ``values_per_partition``
+    values, counted first) and the partition ids are fixed by a reliable checkpoint
+    to the shared checkpoint folder; each partition's size is summed over the earlier
+    partitions (one row per partition) and added to the position within the
+    partition.  No task orders more than about ``values_per_partition`` values.
+    """
+    from pyspark.sql import Window
+
+    values = df.select(col).distinct()
+    if partitions is None:
+        count = values.count()
+        partitions = max(1, min(default_buckets(df), -(-count // values_per_partition)))
+    n = partitions
+    ranged = (values.repartitionByRange(n, F.col(col))
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(col)) - 1
+    return (ranged.join(F.broadcast(offsets), "_part")
+            .select(col, (F.col("_offset") + within).cast("long").alias(rank_col)))

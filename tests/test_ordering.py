@@ -61,3 +61,22 @@ def test_single_bucket_and_empty_input(spark):
     assert sorted(r["s"] for r in out.collect()) == [5, 12]
     empty = df.where("false")
     assert scan(empty, ["seq"], [Scan("s", "sum", F.col("v"))], buckets=4).count() == 0
+
+
+def test_distinct_rank_over_strings(spark):
+    from eventflow.operators.ordering import distinct_rank
+
+    names = ["b.csv", "a.csv", "é.csv", "B.csv", "a.csv", "z.csv", "a.csv"]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    got = {r["name"]: r["rank"] for r in distinct_rank(df, "name", partitions=3).collect()}
+    assert got == {n: i for i, n in enumerate(sorted(set(names)))}
+
+
+def test_hot_key_is_split_over_buckets(spark):
+    from eventflow.operators.ordering import BUCKET_COL, with_order_buckets
+
+    rows = [(i, "hot" if i % 10 else "cold") for i in range(2000)]
+    df = spark.createDataFrame(rows, "seq long, k string")
+    staged = with_order_buckets(df, "seq", 8)
+    spread = staged.where("k = 'hot'").select(BUCKET_COL).distinct().count()
+    assert spread == 8
