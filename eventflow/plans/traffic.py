@@ -329,7 +329,9 @@ def window_speed_sorted(spark: SparkSession, base_dir: str, size_ms: int = 1_800
 
     rows = _sliding_input(spark, base_dir)
     expanded = slide_in_chunks(rows, "t", size_ms, slide_ms, chunk_ms=chunk_ms)
-    w = Window.partitionBy(CHUNK_COL, "window_start_ms").orderBy("speed", "pass_seq")
+    # The window start leads the partition keys, so the sort compares on it first;
+    # the chunk key keeps the existing partitioning valid (no second shuffle).
+    w = Window.partitionBy("window_start_ms", CHUNK_COL).orderBy("speed", "pass_seq")
     ranked = expanded.select("window_start_ms", "pass_seq", "car_id", "speed",
                              F.row_number().over(w).alias("_rank"))
     # Derived columns are added after the ranking so the sort carries only what it needs.
