@@ -33,14 +33,16 @@ def window_start(t: Column, size_ms: int) -> Column:
 
 
 def with_bounded_watermark(df: DataFrame, seq_col: str, t_col: str, delay_ms: int,
-                           wm_col: str = "wm_before", buckets: int | None = None) -> DataFrame:
+                           wm_col: str = "wm_before", buckets: int | None = None,
+                           bucketed: bool = False) -> DataFrame:
     """Add the watermark just before each row: max event time of earlier rows minus ``delay_ms``.
 
     Null before the first row (minus infinity).  ``delay_ms = 1`` models an
-    ascending-timestamp watermark.
+    ascending-timestamp watermark.  With ``bucketed`` the input already carries
+    order buckets of ``seq_col`` (they are kept for further scans).
     """
     scanned = scan(df, [seq_col], [Scan("_prior_max", "max", F.col(t_col), inclusive=False)],
-                   buckets=buckets)
+                   buckets=buckets, bucketed=bucketed)
     return scanned.withColumn(wm_col, F.col("_prior_max") - F.lit(delay_ms)).drop("_prior_max")
 
 

@@ -74,9 +74,9 @@ def order_timeout(spark: SparkSession, base_dir: str, timeout_ms: int = 9_000) -
     kind = (F.when(F.col("event_type") == "create", "C")
             .when(F.col("event_type") == "pay", "P").otherwise("O"))
     e = events.select("event_seq", "oid", "event_ms", kind.alias("k"))
-    with_wm = with_bounded_watermark(e, "event_seq", "event_ms", 1, wm_col="wm_before")
-
-    staged = with_order_buckets(with_wm, "event_seq")
+    # One set of arrival-order buckets serves the watermark and both per-order scans.
+    staged = with_wm = with_bounded_watermark(with_order_buckets(e, "event_seq"), "event_seq",
+                                              "event_ms", 1, wm_col="wm_before", bucketed=True)
     s1 = scan(staged, ["event_seq"], [
         Scan("seg", "sum", F.when(F.col("k") == "O", 1).otherwise(0).cast("long")),
         Scan("next_co", "nearest", F.when(F.col("k") != "P", F.col("event_seq")),
