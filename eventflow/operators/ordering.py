@@ -258,3 +258,58 @@ def distinct_rank(df: DataFrame, col: str, rank_col: str = "rank",
     within = F.row_number().over(Window.partitionBy("_part").orderBy(col)) - 1
     return (ranged.join(F.broadcast(offsets), "_part")
             .select(col, (F.col("_offset") + within).cast("long").alias(rank_col)))
+
+
+def gap_sessions(df: DataFrame, partition_by: Sequence[str], t_col: str, tie_col: str,
+                 gap: int, start_col: str = "session_start", buckets: int | None = None
+                 ) -> DataFrame:
+    """Start of each row's gap session per key, in one pass over the rows.
+
+    Rows of a key ordered by ``(t_col, tie_col)`` belong to one session while
+    consecutive times differ by at most ``gap``; ``start_col`` is the time of the
+    session's first row.  Buckets of ``t_col`` split every key as in :func:`scan`.
+    Per (key, bucket) the summary holds the first and last time and the latest
+    session start decided inside the bucket; two small windows over the summaries
+    give each bucket the last time and last session start before it, and the rows
+    are shuffled only once.
+    """
+    from pyspark.sql import Window
+
+    keys = list(partition_by)
+    staged = with_order_buckets(df, t_col, buckets)
+    part = []
+    if keys:
+        staged = staged.withColumn("_gap_key", F.struct(*[F.col(k) for k in keys]))
+        part = [F.col("_gap_key")]
+    t = F.col(t_col)
+    w = Window.partitionBy(*part, F.col(BUCKET_COL)).orderBy(t, F.col(tie_col))
+    rows = staged.withColumn("_prev_in", F.lag(t).over(w))
+    inside_start = F.col("_prev_in").isNotNull() & (t - F.col("_prev_in") > gap)
+    summaries = rows.groupBy(*part, F.col(BUCKET_COL)).agg(
+        F.min(t).alias("_first_t"), F.max(t).alias("_last_t"),
+        F.max(F.when(inside_start, t)).alias("_inside_start"))
+    before = Window.partitionBy(*part).orderBy(BUCKET_COL).rowsBetween(
+        Window.unboundedPreceding, -1)
+    with_prev = summaries.withColumn("_carry_last", F.max("_last_t").over(before))
+    first_starts = (F.col("_carry_last").isNull() |
+                    (F.col("_first_t") - F.col("_carry_last") > gap))
+    with_prev = with_prev.withColumn(
+        "_bucket_start", F.coalesce(F.col("_inside_start"),
+                                    F.when(first_starts, F.col("_first_t"))))
+    carried = with_prev.select(
+        *([F.col("_gap_key").alias("_c_key")] if keys else []),
+        F.col(BUCKET_COL).alias("_c_bucket"), "_carry_last",
+        F.max("_bucket_start").over(before).alias("_carry_start"))
+    cond = [rows[BUCKET_COL] == carried["_c_bucket"]]
+    if keys:
+        cond.append(rows["_gap_key"] == carried["_c_key"])
+    else:
+        carried = F.broadcast(carried)
+    joined = rows.join(carried, on=cond, how="left")
+    is_start = ((F.col("_prev_in").isNull() &
+                 (F.col("_carry_last").isNull() | (t - F.col("_carry_last") > gap))) |
+                inside_start)
+    so_far = F.max(F.when(is_start, t)).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    out = joined.withColumn(start_col, F.coalesce(so_far, F.col("_carry_start")))
+    return out.drop("_prev_in", "_c_key", "_c_bucket", "_carry_last", "_carry_start",
+                    "_gap_key", BUCKET_COL)

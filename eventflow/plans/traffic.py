@@ -21,7 +21,7 @@ from eventflow.operators.lookups import (
     parse_key_value_lines,
     validity_intervals,
 )
-from eventflow.operators.ordering import BUCKET_COL, Scan, scan, with_order_buckets
+from eventflow.operators.ordering import Scan, gap_sessions, scan
 from eventflow.operators.watermark import TOO_LATE, lateness_status, with_bounded_watermark
 from eventflow.operators.windows import (
     CHUNK_COL,
@@ -479,19 +479,13 @@ def car_trips(spark: SparkSession, base_dir: str, gap_ms: int = 1_800_000) -> Da
     """Per vehicle, event-time sessions closed by ``gap_ms`` without a pass.
 
     Columns ``car_id, trip_start_ms, trip_end_ms, passes, max_speed``; the end is
-    the last pass plus the gap.  Trip boundaries come from forward and reverse
-    scans per car in event-time order, then trips are aggregated.
+    the last pass plus the gap.  Trip starts come from the gap-session pass
+    per car in event-time order (``ordering.gap_sessions``, one
+    shuffle of the passes), then trips are aggregated.
     """
     p = (timed_passes(spark, base_dir).where(F.col("car_id") != UNREAD_PLATE)
          .select("pass_seq", "car_id", "t", "speed"))
-    staged = with_order_buckets(p, "t")
-    prev = scan(staged, ["t", "pass_seq"], [Scan("_prev_t", "nearest", F.col("t"),
-                                                 inclusive=False)],
-                partition_by=["car_id"], bucketed=True)
-    starts = F.col("_prev_t").isNull() | (F.col("t") - F.col("_prev_t") > gap_ms)
-    marked = scan(prev, ["t", "pass_seq"], [Scan("trip_start_ms", "nearest",
-                                                 F.when(starts, F.col("t")))],
-                  partition_by=["car_id"], bucketed=True).drop(BUCKET_COL)
+    marked = gap_sessions(p, ["car_id"], "t", "pass_seq", gap_ms, start_col="trip_start_ms")
     return (marked.groupBy("car_id", "trip_start_ms")
             .agg((F.max("t") + gap_ms).alias("trip_end_ms"), F.count(F.lit(1)).alias("passes"),
                  F.max("speed").alias("max_speed")))

@@ -80,3 +80,30 @@ def test_hot_key_is_split_over_buckets(spark):
     staged = with_order_buckets(df, "seq", 8)
     spread = staged.where("k = 'hot'").select(BUCKET_COL).distinct().count()
     assert spread == 8
+
+
+def test_gap_sessions_match_replay(spark):
+    from eventflow.operators.ordering import gap_sessions
+
+    rng = random.Random(11)
+    rows, seq = [], 0
+    for key in ["hot"] * 6 + ["a", "b", None]:
+        t = rng.randint(0, 50)
+        for _ in range(rng.randint(1, 120)):
+            seq += 1
+            t += rng.choice([0, 1, 3, 10, 11, 40])
+            rows.append((seq, key, t))
+    df = spark.createDataFrame(rows, "seq long, k string, t long")
+    got = {r["seq"]: r["start"] for r in
+           gap_sessions(df, ["k"], "t", "seq", 10, start_col="start", buckets=7).collect()}
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r[1], []).append(r)
+    for lst in by_key.values():
+        lst.sort(key=lambda r: (r[2], r[0]))
+        start, prev = None, None
+        for seq_, _, t in lst:
+            if prev is None or t - prev > 10:
+                start = t
+            assert got[seq_] == start, seq_
+            prev = t
