@@ -277,26 +277,27 @@ SLIDING_CHUNK_MS = 300_000
 
 
 def window_speed_extremes(spark: SparkSession, base_dir: str, size_ms: int = 1_800_000,
-                          slide_ms: int = 5_000, chunk_ms: int = SLIDING_CHUNK_MS) -> DataFrame:
+                          slide_ms: int = 5_000, chunk_ms: int = 1_800_000) -> DataFrame:
     """Slowest and fastest vehicle of every sliding window over all traffic.
 
     Columns ``window_start_ms, window_end_ms, passes, min_speed, max_speed,
     slowest_car, fastest_car``; ties go to the earliest (slowest) and latest
     (fastest) arrival.  Rows are first reduced to one summary per slide-sized pane
-    inside their time chunk, and only the panes are expanded into windows.
+    (combined map-side), the panes are sent to the time chunks owning their
+    windows, and only the panes are expanded into windows.
     """
     rows = _sliding_input(spark, base_dir)
     key = F.struct("speed", "pass_seq")
-    placed = assign_chunks(rows, "t", size_ms, slide_ms, chunk_ms)
-    # A pane is a slide-sized slice; every window is a union of whole panes, so
-    # rows are reduced per pane before being expanded into windows.
-    pane_stats = (placed.withColumn("pane", tumbling_start(F.col("t"), slide_ms))
-                  .groupBy(CHUNK_COL, "pane")
+    # A pane is a slide-sized slice; every window is a union of whole panes, so rows
+    # are reduced per pane first (combined map-side, before any shuffle of rows).
+    pane_stats = (rows.withColumn("pane", tumbling_start(F.col("t"), slide_ms))
+                  .groupBy("pane")
                   .agg(F.count(F.lit(1)).alias("n"),
                        F.min_by(F.struct(key.alias("k"), F.col("car_id").alias("car")), key)
                        .alias("lo"),
                        F.max_by(F.struct(key.alias("k"), F.col("car_id").alias("car")), key)
                        .alias("hi")))
+    pane_stats = assign_chunks(pane_stats, "pane", size_ms, slide_ms, chunk_ms)
     windows = windows_in_chunk(pane_stats, "pane", size_ms, slide_ms, chunk_ms)
     return (windows.groupBy(CHUNK_COL, "window_start_ms")
             .agg(F.sum("n").alias("passes"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
