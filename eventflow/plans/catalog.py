@@ -48,6 +48,7 @@ JOBS = {
     "iterate_until_even": traffic.iterate_until_even,
     "checkpoint_transitions": traffic.checkpoint_transitions,
     "monitor_top_speeds": traffic.monitor_top_speeds,
+    "repeat_speeders": traffic.repeat_speeders,
     "order_timeout": events.order_timeout,
     "failed_login_detection": events.failed_login_detection,
     "login_success_window": events.login_success_window,
@@ -119,6 +120,7 @@ REFERENCE_SQL = {
     "iterate_until_even": traffic.ITERATE_UNTIL_EVEN_SQL,
     "checkpoint_transitions": traffic.CHECKPOINT_TRANSITIONS_SQL,
     "monitor_top_speeds": traffic.MONITOR_TOP_SPEEDS_SQL,
+    "repeat_speeders": traffic.REPEAT_SPEEDERS_SQL,
     "order_timeout": events.ORDER_TIMEOUT_SQL,
     "failed_login_detection": events.FAILED_LOGIN_DETECTION_SQL,
     "login_success_window": events.LOGIN_SUCCESS_WINDOW_SQL,

@@ -688,3 +688,33 @@ def checkpoint_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return (prev.where(F.col("from_monitor").isNotNull())
             .groupBy("from_monitor", F.col("monitor_id").alias("to_monitor"))
             .agg(F.count(F.lit(1)).alias("moves"), F.countDistinct("car_id").alias("cars")))
+
+
+REPEAT_SPEEDERS_SQL = f"""
+WITH fast AS (SELECT car_id, monitor_id, t, CAST(to_timestamp(t / 1000) AS DATE) AS day
+              FROM ({TIMED_PASSES_SQL})
+              WHERE t IS NOT NULL AND speed > 120 AND car_id <> '{UNREAD_PLATE}')
+SELECT car_id, day, count(DISTINCT monitor_id) AS checkpoints, count(*) AS speeding_passes,
+       min(t) AS first_ms, max(t) AS last_ms
+FROM fast GROUP BY car_id, day HAVING count(DISTINCT monitor_id) >= 3
+"""
+
+
+def repeat_speeders(spark: SparkSession, base_dir: str, min_checkpoints: int = 3) -> DataFrame:
+    """Vehicles caught above 120 km/h at ``min_checkpoints`` or more checkpoints in one UTC day.
+
+    Columns ``car_id, day, checkpoints, speeding_passes, first_ms, last_ms``; unread
+    plates are left out.  Distinct checkpoints are counted per (plate, day) with a
+    map-side partial aggregation, so busy plates do not gather their rows in one task.
+    """
+    fast = (timed_passes(spark, base_dir)
+            .where((F.col("speed") > SPEEDING_KMH) & (F.col("car_id") != UNREAD_PLATE))
+            .select("car_id", "monitor_id", "t",
+                    F.date_from_unix_date(F.floor(F.col("t") / F.lit(86_400_000)).cast("int"))
+                    .alias("day")))
+    per_checkpoint = fast.groupBy("car_id", "day", "monitor_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi"))
+    return (per_checkpoint.groupBy("car_id", "day")
+            .agg(F.count(F.lit(1)).alias("checkpoints"), F.sum("n").alias("speeding_passes"),
+                 F.min("lo").alias("first_ms"), F.max("hi").alias("last_ms"))
+            .where(F.col("checkpoints") >= min_checkpoints))
