@@ -14,3 +14,15 @@ def test_cli_lists_every_job(capsys):
     main(["--list"])
     listed = capsys.readouterr().out.split()
     assert listed == sorted(JOBS)
+
+
+def test_score_csv_files_keep_bad_rows(spark, scratch_dir):
+    import os
+
+    from eventflow.plans.tables import read_score_csv
+
+    path = os.path.join(scratch_dir, "scores.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("1,ann,80\n2,bob,n/a\n3,cy,46.5,60\n")
+    got = sorted(tuple(r) for r in read_score_csv(spark, path).collect())
+    assert got == [(1, "ann", 80.0), (2, "bob", None), (3, "cy", 46.5)]
