@@ -20,6 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links have no direction; repeated links and links of a node to itself are allowed.  Nodes
     are of any type with an order, and not null.
     """
+    links = materialise(links.select("a", "b"))
     nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
     places = materialise(nodes.select("node", F.col("node").alias("place")))
     links = materialise(links.where("a <> b").select("a", "b").distinct())
