@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,53 +23,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Pieces that wait for a place; packing starts once there are that many.
-POOL = 1024
-#: Words whose ids a worker remembers.
-WORDS = 1_000_000
+POOL = 256
 #: How byte-level BPE splits a text before merging.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_TWO_BLANKS = re.compile(r"\s\s")
 
 
-class _WordIds(dict):
-    """Little-endian 32-bit ids of a word after a space, found on first use."""
+_LOADED: dict[str, tiktoken.Encoding] = {}
 
-    def __init__(self, encoding: tiktoken.Encoding):
-        super().__init__()
-        self.encoding = encoding
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= WORDS:
-            self.clear()
-        found = self[word] = self.of(" " + word)
-        return found
-
-    def of(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
-
-    def of_text(self, text: str) -> bytes:
-        """Ids of a whole text.  Where white space never repeats, tokens end before each space."""
-        if _TWO_BLANKS.search(text) or text.startswith(" "):
-            return self.of(text)
-        first, *rest = text.split(" ")
-        if rest and not rest[-1]:
-            return self.of(text)
-        return self.of(first) + b"".join([self[w] for w in rest])
-
-
-_LOADED: dict[str, _WordIds] = {}
-
-
-def load_ranks(path: str) -> _WordIds:
+def load_ranks(path: str) -> tiktoken.Encoding:
     """The tokenizer of a rank file (token in base64, rank), loaded once per worker."""
     if path not in _LOADED:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-        _LOADED[path] = _WordIds(tiktoken.Encoding(
-            "ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}))
+        _LOADED[path] = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     return _LOADED[path]
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> bytes:
+    """Ids of a text as little-endian unsigned 32-bit numbers."""
+    return encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+
+
 def tokenise(docs: DataFrame, end_id: int = 0, ranks_file: str | None = None) -> DataFrame:
     """(doc_id, ids, loss_from) for rows of doc_id and text; a null text is an empty one.
 
@@ -83,9 +57,9 @@ def tokenise(docs: DataFrame, end_id: int = 0, ranks_file: str | None = None) ->
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = load_ranks(path)
+        encoding = load_ranks(path)
         for texts in batches:
-            yield pd.Series([words.of_text(x or "") + end for x in texts])
+            yield pd.Series([token_ids(encoding, x or "") + end for x in texts])
 
     return docs.select("doc_id", ids("text").alias("ids"), F.lit(0).cast("long").alias("loss_from"))
 
@@ -195,7 +169,7 @@ def pack_examples(examples: DataFrame, max_tokens: int = 1024, max_segments: int
                 done += packer.add((doc, ids), len(ids) // 4, loss_from or 0) if ids else ()
                 if len(packer.waiting) >= 2 * POOL:
                     done += packer.drain(POOL)
-                if len(done) >= POOL:
+                if len(done) >= 8 * POOL:
                     yield rows(done, base)
                     done = []
         done += packer.drain(0)
