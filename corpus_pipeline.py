@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventflow.llm.line_dedup import build_index, drop_repeated_lines
 from eventflow.llm.mixing import mix_sources, repeat_documents
-from eventflow.llm.packing import pack_examples, tokenise
+from eventflow.llm.packing import pack_documents
 from eventflow.llm.queries import learned_lexicon
 from eventflow.llm.simhash import drop_near_duplicates
 from eventflow.llm.toxicity import toxicity
@@ -47,7 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of all documents, placed into sequences of 1024 tokens."""
-    return pack_examples(tokenise(docs), 1024, shortest_cut=16)
+    return pack_documents(docs, 1024)
 
 
 STAGES = [

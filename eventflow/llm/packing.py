@@ -40,6 +40,11 @@ def load_ranks(path: str) -> tiktoken.Encoding:
     return _LOADED[path]
 
 
+def ranks_path(path: str | None) -> str:
+    """The given rank file, or the byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def token_ids(encoding: tiktoken.Encoding, text: str) -> bytes:
     """Ids of a text as little-endian unsigned 32-bit numbers."""
     return encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
@@ -49,10 +54,9 @@ def tokenise(docs: DataFrame, end_id: int = 0, ranks_file: str | None = None) ->
     """(doc_id, ids, loss_from) for rows of doc_id and text; a null text is an empty one.
 
     ``ids`` holds little-endian unsigned 32-bit numbers and ends with ``end_id``.  All tokens bear
-    loss (``loss_from`` is 0).  ``ranks_file`` must be readable on every executor; it defaults to
-    the byte-level vocabulary in the folder that TOKENIZER_DIR names.
+    loss (``loss_from`` is 0).  ``ranks_file`` (see ``ranks_path``) must be readable on every executor.
     """
-    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = ranks_path(ranks_file)
     end = np.array([end_id], dtype="<u4").tobytes()
 
     @F.pandas_udf("binary")
@@ -151,7 +155,37 @@ def pack_examples(examples: DataFrame, max_tokens: int = 1024, max_segments: int
     in the sequence).  Sequence ids are unique, not consecutive.
     """
     loss_limit = max_tokens if max_loss_tokens is None else max_loss_tokens
-    if min(max_tokens, max_segments, loss_limit) < 1:
+
+    def read(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes, int]]:
+        for rows in slices:
+            for doc, ids, loss_from in zip(*(rows.column(i).to_pylist() for i in range(3)), strict=True):
+                yield doc, ids or b"", loss_from or 0
+
+    return examples.select("doc_id", "ids", "loss_from").mapInArrow(
+        _packing(read, (max_tokens, max_segments, loss_limit), shortest_cut), PIECES)
+
+
+def pack_documents(docs: DataFrame, max_tokens: int = 1024, max_segments: int = 256,
+                   shortest_cut: int = 16, end_id: int = 0, ranks_file: str | None = None) -> DataFrame:
+    """Tokenise rows of (doc_id, text) and pack them; the same as both steps, in one pass.
+
+    See ``tokenise`` and ``pack_examples``.
+    """
+    path, end = ranks_path(ranks_file), np.array([end_id], dtype="<u4").tobytes()
+
+    def read(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes, int]]:
+        encoding = load_ranks(path)
+        for rows in slices:
+            for doc, text in zip(*(rows.column(i).to_pylist() for i in range(2)), strict=True):
+                yield doc, token_ids(encoding, text or "") + end, 0
+
+    return docs.select("doc_id", "text").mapInArrow(
+        _packing(read, (max_tokens, max_segments, max_tokens), shortest_cut), PIECES)
+
+
+def _packing(read, limits: tuple[int, int, int], shortest_cut: int | None):
+    """Function over a partition's batches that packs what ``read`` makes of them."""
+    if min(limits) < 1:
         raise ValueError("all limits must be at least 1")
     schema = pa.schema([(f.name, pa.binary() if f.name == "ids" else pa.int64()) for f in PIECES])
 
@@ -163,17 +197,18 @@ def pack_examples(examples: DataFrame, max_tokens: int = 1024, max_segments: int
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = TaskContext.get().partitionId() << 33
-        packer, done = Packer(max_tokens, max_segments, loss_limit, shortest_cut), []
-        for batch in batches:
-            for doc, ids, loss_from in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                done += packer.add((doc, ids), len(ids) // 4, loss_from or 0) if ids else ()
-                if len(packer.waiting) >= 2 * POOL:
-                    done += packer.drain(POOL)
-                if len(done) >= 8 * POOL:
-                    yield rows(done, base)
-                    done = []
+        packer, done = Packer(*limits, shortest_cut), []
+        slices = (batch.slice(i, POOL) for batch in batches for i in range(0, batch.num_rows, POOL))
+        for doc, ids, loss_from in read(slices):
+            if ids:
+                done += packer.add((doc, ids), len(ids) // 4, loss_from)
+            if len(packer.waiting) >= 2 * POOL:
+                done += packer.drain(POOL)
+            if len(done) >= 4 * POOL:
+                yield rows(done, base)
+                done = []
         done += packer.drain(0)
         if done:
             yield rows(done, base)
 
-    return examples.select("doc_id", "ids", "loss_from").mapInArrow(pack, PIECES)
+    return pack

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventflow.llm.language import fit_languages, languages
 from eventflow.llm.line_dedup import build_index, drop_repeated_lines
 from eventflow.llm.mixing import mix_sources
-from eventflow.llm.packing import pack_examples, tokenise
+from eventflow.llm.packing import pack_documents
 from eventflow.llm.sharding import shuffle_into_shards
 from eventflow.llm.simhash import near_duplicates
 from eventflow.llm.toxicity import Lexicon, fit_lexicon, toxicity
@@ -104,7 +104,7 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of 1024 tokens."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return pack_examples(tokenise(docs), 1024, shortest_cut=16).select(
+    return pack_documents(docs, 1024).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -125,6 +125,9 @@ def test_token_ids_equal_the_tokenizer_library(spark):
     for r in packing.tokenise(rows).collect():
         want = tokenizer.encode(texts[r["doc_id"]] or "", add_special_tokens=False).ids + [0]
         assert list(struct.unpack(f"<{len(r['ids']) // 4}I", r["ids"])) == want, texts[r["doc_id"]]
+    ids = {r["doc_id"]: r["ids"] for r in packing.tokenise(rows).collect()}
+    examples = {k: (struct.unpack(f"<{len(v) // 4}I", v), 0) for k, v in ids.items()}
+    check_packed(packing.pack_documents(rows, 16, 4, shortest_cut=2).collect(), examples, (16, 4, 16))
 
 
 # ---- urls ----------------------------------------------------------------------------------
