@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ``\z`` is the very end of a text; ``$`` would also match before a final line ending.
 # Layout of camera and feed times: yyyy-MM-dd HH:mm:ss, UTC, whole seconds.
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-WHOLE_NUMBER_PATTERN = r"^[0-9]+$"
-SIGNED_INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+WHOLE_NUMBER_PATTERN = r"^[0-9]+\z"
+SIGNED_INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -32,7 +33,7 @@ def split_dropping_trailing(c, sep: str) -> Column:
     """
     c = _col(c)
     quoted = "\\Q" + sep + "\\E"
-    trimmed = F.regexp_replace(c, f"(?:{quoted})+$", "")
+    trimmed = F.regexp_replace(c, f"(?:{quoted})+\\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, quoted, -1)))

@@ -8,6 +8,7 @@ and a lost executor only recomputes the current round.
 
 from __future__ import annotations
 
+from itertools import count
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +17,15 @@ from eventflow.session import checkpoint_root
 
 
 def iterate(df: DataFrame, step: Callable[[DataFrame], DataFrame], leaves: Column,
-            max_rounds: int = 1000) -> DataFrame:
-    """Run the loop to completion and return every row that left it, across all rounds."""
+            max_rounds: int | None = None) -> DataFrame:
+    """Run the loop to completion and return every row that left it, across all rounds.
+
+    With ``max_rounds``, a loop that takes longer ends with an error.
+    """
     checkpoint_root(df.sparkSession)
     emitted = None
     current = df
-    for _ in range(max_rounds):
+    for _ in count() if max_rounds is None else range(max_rounds):
         stepped = step(current)
         out = stepped.where(leaves)
         emitted = out if emitted is None else emitted.unionByName(out)

@@ -31,7 +31,7 @@ def parse_key_value_lines(df: DataFrame, line_col: str = "line", key_col: str =
     """
     line = F.col(line_col)
     if strip_cr:
-        line = F.regexp_replace(line, "\r$", "")
+        line = F.regexp_replace(line, r"\r\z", "")
     fields = split_dropping_trailing(line, " ")
     return (df.withColumn("_fields", fields)
             .where(F.size("_fields") >= 2)

@@ -15,8 +15,10 @@ from dataclasses import dataclass
 from typing import Any, Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 
@@ -85,17 +87,21 @@ def aggregate_with(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str]
     in_schema = df.select(*keys).schema
     partial_schema = StructType(list(in_schema.fields) + [StructField("_acc", BinaryType())])
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Arrow rows keep whole-number keys exact where some are null; pandas would make them doubles.
+    arrow_schema = to_arrow_schema(partial_schema)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
         for batch in batches:
-            for row in batch.to_dict("records"):
+            for row in batch.to_pylist():
                 k = tuple(row[c] for c in keys)
                 accs[k] = acc.add(accs[k] if k in accs else acc.create(), row)
         if accs:
-            yield pd.DataFrame([list(k) + [pickle.dumps(a)] for k, a in accs.items()],
-                               columns=keys + ["_acc"])
+            yield pa.RecordBatch.from_pylist(
+                [{**dict(zip(keys, k)), "_acc": pickle.dumps(a)} for k, a in accs.items()],
+                schema=arrow_schema)
 
-    partials = df.select(*keys, *[c for c in value_cols if c not in keys]).mapInPandas(
+    partials = df.select(*keys, *[c for c in value_cols if c not in keys]).mapInArrow(
         fold, partial_schema)
     out_fields = (result_schema if isinstance(result_schema, StructType)
                   else StructType.fromDDL(result_schema))

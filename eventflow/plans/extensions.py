@@ -23,20 +23,20 @@ from eventflow.session import scratch_path, table_path
 from eventflow.sources.tables import read_table
 
 # ---------------------------------------------------------------- inline table
-# Speed bands used to classify passes: name, lowest and highest speed (km/h).
+# Speed bands used to classify passes: name, lowest and highest speed (km/h; None: no limit).
 SPEED_BANDS = [
-    ("stopped", 0, 0),
+    ("stopped", None, 0),
     ("slow", 1, 59),
     ("normal", 60, 100),
     ("fast", 101, 120),
-    ("speeding", 121, 10_000),
+    ("speeding", 121, None),
 ]
 
 INLINE_TABLE_SQL = """
-WITH bands(band, lo, hi) AS (VALUES ('stopped', 0, 0), ('slow', 1, 59), ('normal', 60, 100),
-                                    ('fast', 101, 120), ('speeding', 121, 10000))
+WITH bands(band, lo, hi) AS (VALUES ('stopped', NULL, 0), ('slow', 1, 59), ('normal', 60, 100),
+                                    ('fast', 101, 120), ('speeding', 121, NULL))
 SELECT b.band, b.lo, b.hi, count(p.pass_seq) AS passes
-FROM bands b LEFT JOIN car_passes p ON p.speed BETWEEN b.lo AND b.hi
+FROM bands b LEFT JOIN car_passes p ON p.speed >= coalesce(b.lo, p.speed) AND p.speed <= coalesce(b.hi, p.speed)
 GROUP BY b.band, b.lo, b.hi
 """
 
@@ -51,7 +51,8 @@ def inline_table(spark: SparkSession, base_dir: str) -> DataFrame:
     per_speed = (read_table(spark, base_dir, "car_passes").where(F.col("speed").isNotNull())
                  .groupBy("speed").agg(F.count(F.lit(1)).alias("n")))
     joined = bands.join(broadcast_if_bounded(per_speed),
-                        (F.col("speed") >= F.col("lo")) & (F.col("speed") <= F.col("hi")), "left")
+                        (F.col("speed") >= F.coalesce("lo", "speed"))
+                        & (F.col("speed") <= F.coalesce("hi", "speed")), "left")
     return joined.groupBy("band", "lo", "hi").agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("passes"))
 

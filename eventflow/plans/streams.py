@@ -24,7 +24,7 @@ WORD_COUNT_HASH = "wordCount"
 WORD_COUNT_TOPIC = "wc"
 
 
-def _run_totals(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -> UpsertLog:
+def _run_totals(spark: SparkSession, base_dir: str, name: str, max_files: int = 1000) -> UpsertLog:
     """Run the running word total over text_lines to completion; return the sink's table."""
     root = scratch_path(spark, name)
     log = UpsertLog(f"{root}/totals", keys=["word"], values=["cnt"])

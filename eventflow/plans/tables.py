@@ -23,7 +23,7 @@ WITH f AS (
   FROM score_lines WHERE line <> '')
 SELECT line_no,
        CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS id,
-       f[2] AS name,
+       nullif(f[2], '') AS name,
        CASE WHEN regexp_full_match(f[3], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
             THEN TRY_CAST(f[3] AS DOUBLE) END AS score
 FROM f
@@ -36,7 +36,7 @@ def parse_score_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     staged = lines.where(F.col(line_col) != "").withColumn("_f", f)
     return staged.withColumns({
         "id": strict_int(F.get(F.col("_f"), 0)),
-        "name": F.get(F.col("_f"), 1),
+        "name": F.nullif(F.get(F.col("_f"), 1), F.lit("")),
         "score": strict_double(F.get(F.col("_f"), 2)),
     }).drop("_f")
 

@@ -12,7 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.functions.text import exact_time_ms, split_dropping_trailing, strict_long
+from eventflow.functions.text import (
+    WHOLE_NUMBER_PATTERN,
+    exact_time_ms,
+    split_dropping_trailing,
+    strict_long,
+)
 from eventflow.operators.lookups import (
     DEFAULT_CITY,
     last_value_per_key,
@@ -607,7 +612,7 @@ def clean_export_lines(lines: DataFrame) -> DataFrame:
     staged = lines.where(F.col("line") != "").withColumn("_f", f)
     staged = staged.where(~F.coalesce(F.get(F.col("_f"), 0) == EXPORT_HEADER_FIELD, F.lit(False)))
     speed = F.trim(F.get(F.col("_f"), 6))
-    ok = F.coalesce((F.size("_f") >= 7) & speed.rlike("^[0-9]+$"), F.lit(False))
+    ok = F.coalesce((F.size("_f") >= 7) & speed.rlike(WHOLE_NUMBER_PATTERN), F.lit(False))
 
     def unquoted(i):
         return F.regexp_replace(F.get(F.col("_f"), i), "'", "")

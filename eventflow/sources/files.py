@@ -29,14 +29,15 @@ def watch_table_files(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the parquet files of table ``name`` stored as ``<base_dir>/<name>.parquet``.
 
-    The folder is watched for files matching the table's name; the schema is taken
-    from the table as it is now.
+    The table may be one file or a folder of part files; new part files are picked up as they
+    appear.  The schema is taken from the table as it is now.
     """
-    schema = spark.read.parquet(table_path(base_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    # As a pattern the path may name a file as well as a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def watch_parquet_folder(spark: SparkSession, folder: str, schema,

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from typing import Callable, Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +44,13 @@ class UpsertLog:
 
     @staticmethod
     def _readable(spark: SparkSession, path: str) -> bool:
+        """Whether anything was written at ``path``; any error but a missing path is raised."""
         try:
             spark.read.parquet(path).limit(0).collect()
             return True
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
     def exists(self, spark: SparkSession) -> bool:
