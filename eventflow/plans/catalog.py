@@ -7,7 +7,17 @@ after the tables, used by the tests to check a job's rows.
 
 from __future__ import annotations
 
-from eventflow.plans import events, extensions, layout, streams, tables, timed, traffic, words
+from eventflow.plans import (
+    events,
+    extensions,
+    journeys,
+    layout,
+    streams,
+    tables,
+    timed,
+    traffic,
+    words,
+)
 
 JOBS = {
     "tokenize_lines": words.tokenize_lines,
@@ -79,6 +89,10 @@ JOBS = {
     "map_with_resource": extensions.map_with_resource,
     "window_apply": extensions.window_apply,
     "keyed_process": extensions.keyed_process,
+    "cloned_plates": journeys.cloned_plates,
+    "monitor_pair_travel_time": journeys.monitor_pair_travel_time,
+    "speeding_bursts": journeys.speeding_bursts,
+    "order_payment_latency": journeys.order_payment_latency,
 }
 
 REFERENCE_SQL = {
@@ -146,6 +160,10 @@ REFERENCE_SQL = {
     "custom_source": extensions.CUSTOM_SOURCE_SQL,
     "map_with_resource": extensions.MAP_WITH_RESOURCE_SQL,
     "window_apply": extensions.WINDOW_APPLY_SQL,
+    "cloned_plates": journeys.CLONED_PLATES_SQL,
+    "monitor_pair_travel_time": journeys.MONITOR_PAIR_TRAVEL_TIME_SQL,
+    "speeding_bursts": journeys.SPEEDING_BURSTS_SQL,
+    "order_payment_latency": journeys.ORDER_PAYMENT_LATENCY_SQL,
 }
 
 # Jobs that run a streaming query to completion or write files before returning.
