@@ -24,6 +24,6 @@ def route_of(df: DataFrame, route: str, route_col: str = "route") -> DataFrame:
 
 
 def write_routes(df: DataFrame, path: str, route_col: str = "route",
-                 fmt: str = "parquet", mode: str = "overwrite") -> None:
+                 fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write every route to its own folder ``<path>/<route_col>=<route>`` in one pass."""
     df.write.mode(mode).partitionBy(route_col).format(fmt).save(path)

@@ -35,13 +35,13 @@ def partition_balanced(spark: SparkSession, base_dir: str, n: int = PARTITIONS)
 
 def write_text_lines(df: DataFrame, text: "F.Column", path: str) -> None:
     """Write one text line per row into ``path`` (one file per partition)."""
-    df.select(text.alias("value")).write.mode("overwrite").text(path)
+    df.select(text.alias("value")).write.text(path)
 
 
 def read_back_partitions(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the files under ``path`` with the partition number from their part-file name."""
     part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("int")
-    return spark.read.text(path).select(F.col("value").alias("line"), part.alias("partition"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"), part.alias("partition"))
 
 
 PARTITION_CUSTOM_SQL = """
@@ -79,7 +79,7 @@ def write_text_tuples(spark: SparkSession, base_dir: str, tasks: int = 2,
     lines = read_table(spark, base_dir, "text_lines").select("line_no")
     path = out_path or scratch_path(spark, "text-tuples")
     write_text_lines(lines.repartition(tasks), tuple_text(F.col("line_no"), F.lit(1)), path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
 
 
 SPLIT_SHARDS_SQL = """

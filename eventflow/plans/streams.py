@@ -136,7 +136,7 @@ def word_count_bucketed_files(spark: SparkSession, base_dir: str,
     path = out_path or scratch_path(spark, "bucketed-files")
     (values.select(F.date_format(F.current_timestamp(), "yyyy-MM-dd--HH").alias("bucket"),
                    tuple_text("word", "cnt").alias("value"))
-     .write.mode("overwrite").partitionBy("bucket").text(path))
-    back = spark.read.text(path)
+     .write.partitionBy("bucket").text(path))
+    back = spark.read.text(path, lineSep="\n")
     return back.select(F.col("bucket").cast("string").alias("bucket"),
                        F.col("value").alias("line"))

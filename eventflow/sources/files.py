@@ -8,8 +8,8 @@ from eventflow.session import table_path
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files under ``path`` (column ``line``)."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """One row per line of the text files under ``path`` (column ``line``); lines end at ``\\n`` only."""
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def watch_text_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
@@ -19,7 +19,7 @@ def watch_text_folder(spark: SparkSession, folder: str, max_files_per_trigger: i
     Each new file is read once; with a checkpointed query, files read before a
     restart are not read again.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder).withColumnRenamed("value", "line")
