@@ -261,8 +261,9 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     cut = F.pandas_udf(_without_lines, "text string, n_dropped long")(
         F.when(F.col("__keys").isNotNull(), F.col("text")), "__keys")
     text = F.coalesce(F.col("text"), F.lit(""))
+    breaks = F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit("")))
     return (joined.withColumn("__cut", cut)
-            .withColumn("n_lines", (F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long"))
+            .withColumn("n_lines", (breaks + 1).cast("long"))
             .withColumn("n_dropped", F.coalesce("__cut.n_dropped", F.lit(0)).cast("long"))
             .withColumn("text", F.coalesce("__cut.text", text))
             .drop("__doc", "__keys", "__cut"))

@@ -37,7 +37,8 @@ SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 _LETTERS = str.maketrans(LOOKALIKES)
 _SIGNS = str.maketrans(SUBSTITUTES)
 _DISGUISED = re.compile(r"(?<![^\W\d_])[0134578@$]+(?=[^\W\d_])|(?<=[^\W\d_])[0134578@$]+(?=[^\W_])")
-_NO_WORD = str.maketrans({c: " " for c in "\t\n\r\x0b\x0c!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~@$«»„“”‘’…–—¡¿"})
+_NO_WORD = str.maketrans(dict.fromkeys(
+    "\t\n\r\x0b\x0c!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~@$«»„“”‘’…–—¡¿", " "))
 SHORTEST, LONGEST = 4, 8
 
 
