@@ -93,6 +93,10 @@ JOBS = {
     "monitor_pair_travel_time": journeys.monitor_pair_travel_time,
     "speeding_bursts": journeys.speeding_bursts,
     "order_payment_latency": journeys.order_payment_latency,
+    "convoy_pairs": journeys.convoy_pairs,
+    "checkpoint_outages": journeys.checkpoint_outages,
+    "account_takeover": events.account_takeover,
+    "table_function": extensions.table_function,
 }
 
 REFERENCE_SQL = {
@@ -164,6 +168,10 @@ REFERENCE_SQL = {
     "monitor_pair_travel_time": journeys.MONITOR_PAIR_TRAVEL_TIME_SQL,
     "speeding_bursts": journeys.SPEEDING_BURSTS_SQL,
     "order_payment_latency": journeys.ORDER_PAYMENT_LATENCY_SQL,
+    "convoy_pairs": journeys.CONVOY_PAIRS_SQL,
+    "checkpoint_outages": journeys.CHECKPOINT_OUTAGES_SQL,
+    "account_takeover": events.ACCOUNT_TAKEOVER_SQL,
+    "table_function": extensions.TABLE_FUNCTION_SQL,
 }
 
 # Jobs that run a streaming query to completion or write files before returning.

@@ -8,7 +8,7 @@ time.  All order-dependent steps use the distributed ordered scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.operators.ordering import BUCKET_COL, Scan, scan, with_order_buckets
@@ -151,6 +151,40 @@ def failed_login_detection(spark: SparkSession, base_dir: str, times: int = 3,
                     third["event_ms"].alias("third_ms")))
 
 
+# ---------------------------------------------------------------- account takeover
+ACCOUNT_TAKEOVER_SQL = """
+SELECT s.event_seq, s.user_name, s.event_ms AS success_ms, count(*) AS failures, min(f.event_ms) AS first_failed_ms
+FROM login_events s JOIN login_events f
+  ON f.user_name = s.user_name AND f.event_type = 'failed' AND f.event_ms > s.event_ms - 10000
+ AND (f.event_ms < s.event_ms OR (f.event_ms = s.event_ms AND f.event_seq < s.event_seq))
+WHERE s.event_type = 'success' GROUP BY 1, 2, 3 HAVING count(*) >= 3
+"""
+
+
+def account_takeover(spark: SparkSession, base_dir: str, min_failures: int = 3, within_ms: int = 10_000
+                     ) -> DataFrame:
+    """Successful logins that follow ``min_failures`` or more failed ones of the user within ``within_ms``.
+
+    Columns ``event_seq, user_name, success_ms, failures, first_failed_ms``.  Attempts are ordered by event
+    time, then arrival.  They are dealt by user and time slot, and failures are also shown to the next slot,
+    so an account under steady attack spreads over its slots.
+    """
+    logins = (read_table(spark, base_dir, "login_events").where(F.col("event_type").isin("failed", "success"))
+              .select("event_seq", "user_name", "event_ms", (F.col("event_type") == "failed").alias("failed")))
+    slot = F.floor(F.col("event_ms") / within_ms)
+    dealt = logins.withColumn("slot", F.explode(F.when(F.col("failed"), F.array(slot, slot + 1))
+                                                .otherwise(F.array(slot))))
+    failed_ms = F.when(F.col("failed"), F.col("event_ms"))
+    before = Window.partitionBy("user_name", "slot").orderBy("event_ms").rangeBetween(1 - within_ms, -1)
+    # Attempts in the same millisecond count by arrival.
+    same = (Window.partitionBy("user_name", "slot", "event_ms").orderBy("event_seq")
+            .rowsBetween(Window.unboundedPreceding, -1))
+    return (dealt.withColumn("failures", F.count(failed_ms).over(before) + F.count(failed_ms).over(same))
+            .withColumn("first_failed_ms", F.coalesce(F.min(failed_ms).over(before), F.min(failed_ms).over(same)))
+            .where(~F.col("failed") & (F.col("failures") >= min_failures))
+            .select("event_seq", "user_name", F.col("event_ms").alias("success_ms"), "failures", "first_failed_ms"))
+
+
 # ---------------------------------------------------------------- login windows
 def _login_window_sql(where: str) -> str:
     return f"""

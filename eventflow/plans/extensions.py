@@ -19,6 +19,7 @@ from eventflow.operators.joins import broadcast_if_bounded
 from eventflow.operators.udf import Accumulator, aggregate_with, apply_per_window
 from eventflow.operators.windows import tumbling_start
 from eventflow.plans.traffic import STATIC_CITY_LOOKUP_SQL
+from eventflow.plans.words import TOKENIZE_LINES_SQL
 from eventflow.session import scratch_path, table_path
 from eventflow.sources.tables import read_table
 
@@ -238,6 +239,30 @@ def map_with_resource(spark: SparkSession, base_dir: str) -> DataFrame:
                              _attach_city, "pass_seq long, city_id string, city string")
 
 
+# ---------------------------------------------------------------- table function
+TABLE_FUNCTION_SQL = f"SELECT line_no, token AS word, 1 AS cnt FROM ({TOKENIZE_LINES_SQL})"
+
+
+def table_function(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One (word, 1) per word of every line, from a caller's table function.
+
+    Columns ``line_no, word, cnt``; words are split as in all word jobs.
+    """
+    from pyspark.sql.functions import udtf
+
+    @udtf(returnType="word string, cnt int")
+    class WordPairs:
+        def eval(self, line: str):
+            words = line.split(" ")
+            while len(words) > 1 and words[-1] == "":
+                words.pop()
+            if words != [""] or line == "":
+                for word in words:
+                    yield word, 1
+
+    return udf.table_function(read_table(spark, base_dir, "text_lines"), WordPairs, ["line"], keep=["line_no"])
+
+
 # ---------------------------------------------------------------- window apply
 WINDOW_APPLY_SQL = """
 WITH p AS (
