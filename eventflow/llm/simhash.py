@@ -2,12 +2,12 @@
 
 Fingerprints within ``most`` differing bits agree wholly in at least two of ``most + 2`` bit
 blocks.  Each distinct fingerprint goes to one table per pair of blocks, keyed by these bits, so
-every such pair of fingerprints meets in some key.  The keys are dealt to tasks.  A task sorts its
-fingerprints by Gray rank, which brings similar ones together, and builds nodes over runs of
-neighbours bottom-up.  A node keeps the bits that all its members share.  A search descends from
-the top, adds up the differences in bits that a node shares beyond its parent, and prunes the
-whole group once they exceed ``most``.  Each task returns a spanning forest of the links it finds,
-never all pairs.
+every such pair of fingerprints meets in some key.  A key with too many fingerprints is split in the same
+way, by the bits that it leaves free.  The keys are dealt to tasks.  A task sorts its fingerprints
+by Gray rank, which brings similar ones together, and builds nodes over runs of neighbours
+bottom-up.  A node keeps the bits that all its members share.  A search descends from the top, adds
+up the differences in bits that a node shares beyond its parent, and prunes the whole group once
+they exceed ``most``.  Each task returns a spanning forest of the links it finds, never all pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from eventflow.llm.common import materialise
 from eventflow.llm.components import connected_components
+from eventflow.operators.joins import broadcast_if_bounded
 
 FANOUT = 16
 #: Index rows per task, fingerprints searched at once, and pairs held at once.
@@ -139,28 +140,63 @@ def spanning_links(size: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) ->
     return root
 
 
-def block_masks(most: int) -> list[int]:
-    """Masks over each pair of ``most + 2`` blocks of the 64 bits."""
-    edges = np.linspace(0, 64, most + 3).astype(int).tolist()
-    blocks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
-    return [a | b for a, b in combinations(blocks, 2)]
+def finer_masks(mask: int, most: int) -> list[int]:
+    """``mask`` with each pair of ``most + 2`` blocks of its free bits.
+
+    Codes that agree in ``mask`` and differ in at most ``most`` bits agree in one of these as well.
+    """
+    free = [i for i in range(64) if not mask >> i & 1]
+    blocks = [sum(1 << i for i in part.tolist()) for part in np.array_split(free, most + 2)]
+    return [mask | a | b for a, b in combinations(blocks, 2)]
+
+
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def _dealt(codes: DataFrame, most: int) -> DataFrame:
+    """Rows (code, mask, bucket); codes of a bucket are compared in one task.
+
+    Codes with equal bits under a mask share a bucket.  Where more than ``TASK_ROWS`` codes do, they are
+    dealt again under finer masks.  Codes are distinct, so each step bounds the size of such a group.
+    """
+    masks = finer_masks(0, most)
+    rows = codes.select("code", F.explode(F.array(*[F.lit(_signed(m)) for m in masks])).alias("mask"))
+    value = F.col("code").bitwiseAND(F.col("mask"))
+    buckets = 1 + codes.count() * len(masks) // TASK_ROWS
+    bucket = F.pmod(F.xxhash64("mask", value), F.lit(buckets)).alias("bucket")
+    while True:
+        # Counts per bucket are few; single keys are counted only in buckets that are too full.
+        full = materialise(rows.groupBy(bucket).count().where(F.col("count") > 3 * TASK_ROWS).select("bucket"))
+        masks = [m for m in masks if m.bit_count() <= 62 - most]
+        if not masks or full.isEmpty():
+            return rows.select("code", "mask", bucket)
+        large = materialise(rows.where(F.col("mask").isin([_signed(m) for m in masks]))
+                            .select("mask", value.alias("value"), bucket)
+                            .join(broadcast_if_bounded(full), "bucket", "left_semi")
+                            .groupBy(F.col("mask").alias("large"), "value").count()
+                            .where(F.col("count") > TASK_ROWS).select("large", "value"))
+        if large.isEmpty():
+            return rows.select("code", "mask", bucket)
+        finer = {m: finer_masks(m, most) for m in masks}
+        below = F.create_map(*[x for m, found in finer.items() for x in (
+            F.lit(_signed(m)), F.array(*[F.lit(_signed(f)) for f in found]))])
+        marked = rows.join(broadcast_if_bounded(large), (F.col("mask") == F.col("large")) & (value == F.col("value")),
+                           "left")
+        rows = materialise(marked.select("code", F.explode(
+            F.when(F.col("large").isNull(), F.array("mask")).otherwise(below[F.col("mask")])).alias("mask")).distinct())
+        masks = sorted({f for found in finer.values() for f in found})
 
 
 def fingerprint_links(codes: DataFrame, most: int) -> DataFrame:
     """Links (a, b) that connect all distinct ``code`` values within ``most`` differing bits."""
-    masks = np.array(block_masks(most), dtype=np.uint64)
-    signed = masks.view(np.int64).tolist()
-    tables = F.array(*[F.struct(F.lit(t).alias("t"), F.col("code").bitwiseAND(F.lit(m)).alias("v"))
-                       for t, m in enumerate(signed)])
-    buckets = 1 + codes.count() * len(masks) // TASK_ROWS
 
     def within(rows: pd.DataFrame) -> pd.DataFrame:
-        code = rows["code"].to_numpy().view(np.uint64)
-        table = rows["t"].to_numpy()
-        order = np.lexsort((gray_rank(code), code & masks[table], table))
-        code, table = code[order], table[order]
-        value = code & masks[table]
-        new = (np.diff(value) != 0) | (np.diff(table) != 0)
+        code, mask = (rows[name].to_numpy().view(np.uint64) for name in ("code", "mask"))
+        order = np.lexsort((gray_rank(code), code & mask, mask))
+        code, mask = code[order], mask[order]
+        value = code & mask
+        new = (np.diff(value) != 0) | (np.diff(mask) != 0)
         index = GrayIndex(np.concatenate([[0], np.cumsum(new)]), code)
         pairs = (found for i in range(0, len(code), QUERIES)
                  for found in index.search(np.arange(i, min(i + QUERIES, len(code))), most))
@@ -168,9 +204,7 @@ def fingerprint_links(codes: DataFrame, most: int) -> DataFrame:
         linked = np.flatnonzero(root != np.arange(len(code)))
         return pd.DataFrame({"a": code[linked].view(np.int64), "b": code[root[linked]].view(np.int64)})
 
-    dealt = (codes.select("code", F.explode(tables).alias("x")).select("code", "x.t", "x.v")
-             .select("code", "t", F.pmod(F.xxhash64("t", "v"), F.lit(buckets)).alias("bucket")))
-    return dealt.groupBy("bucket").applyInPandas(within, "a long, b long").distinct()
+    return _dealt(codes, most).groupBy("bucket").applyInPandas(within, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 3) -> DataFrame:

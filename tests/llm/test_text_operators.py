@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -208,3 +209,16 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{i: 0 for i in range(301)}, 500: 500, 501: 500, 700: 700}
 
 
+
+
+def test_large_groups_of_alike_fingerprints_are_split(spark, monkeypatch):
+    rng, most = random.Random(1), 3
+    near = {(0xABCDEF << 40) + 3 * x for x in rng.sample(range(1 << 13), 400)}  # equal but for the lowest bits
+    codes = sorted(near | {rng.getrandbits(64) for _ in range(100)})
+    monkeypatch.setattr(simhash, "TASK_ROWS", 100)
+    signed = [c - (1 << 64) if c >> 63 else c for c in codes]
+    table = spark.createDataFrame([(c,) for c in signed], "code long")
+    assert simhash._dealt(table, most).select("mask").distinct().count() > len(simhash.finer_masks(0, most))
+    found = {(r["a"] % (1 << 64), r["b"] % (1 << 64)) for r in simhash.fingerprint_links(table, most).collect()}
+    wanted = [(a, b) for a, b in combinations(codes, 2) if (a ^ b).bit_count() <= most]
+    assert groups_by_hand(found, codes) == groups_by_hand(wanted, codes)
