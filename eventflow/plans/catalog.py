@@ -164,6 +164,7 @@ REFERENCE_SQL = {
     "custom_source": extensions.CUSTOM_SOURCE_SQL,
     "map_with_resource": extensions.MAP_WITH_RESOURCE_SQL,
     "window_apply": extensions.WINDOW_APPLY_SQL,
+    "keyed_process": extensions.KEYED_PROCESS_SQL,
     "cloned_plates": journeys.CLONED_PLATES_SQL,
     "monitor_pair_travel_time": journeys.MONITOR_PAIR_TRAVEL_TIME_SQL,
     "speeding_bursts": journeys.SPEEDING_BURSTS_SQL,

@@ -18,6 +18,7 @@ from eventflow.operators import udf
 from eventflow.operators.joins import broadcast_if_bounded
 from eventflow.operators.udf import Accumulator, aggregate_with, apply_per_window
 from eventflow.operators.windows import tumbling_start
+from eventflow.plans.events import ORDER_TIMEOUT_SQL
 from eventflow.plans.traffic import STATIC_CITY_LOOKUP_SQL
 from eventflow.plans.words import TOKENIZE_LINES_SQL
 from eventflow.session import scratch_path, table_path
@@ -304,28 +305,30 @@ def window_apply(spark: SparkSession, base_dir: str, size_ms: int = 86_400_000)
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+KEYED_PROCESS_SQL = ORDER_TIMEOUT_SQL
+
+
 def keyed_process(spark: SparkSession, base_dir: str, timeout_ms: int = 9_000) -> DataFrame:
     """Payment timeouts by a stateful processor with event-time timers over the order stream.
 
-    Columns ``oid, status, create_ms, pay_ms``.  The order events are read as a
-    stream; per order the processor keeps the creation time in keyed state and a
-    timer at the deadline.  Timers fire as the watermark passes them, so deadlines
-    after the last watermark of the input stay pending (the exact batch result,
-    which closes them at end of input, is ``order_timeout``).
+    Columns ``oid, status, create_ms, pay_ms``, the same rows as ``order_timeout``.  The recorded
+    events are replayed as a stream; per order the processor keeps the creation time in keyed state
+    and a timer at the deadline.  The end of the feed passes all deadlines that are left.
     """
-    from eventflow.sources.files import watch_table_files
+    from eventflow.sources.files import watch_parquet_folder
     from eventflow.streaming.keyed import (
         ORDER_OUTPUT_SCHEMA,
         OrderTimeoutProcessor,
-        order_events_with_time,
+        recorded_order_feed,
         run_keyed,
     )
     from eventflow.streaming.word_count import start_with_conf
 
-    events = order_events_with_time(watch_table_files(spark, base_dir, "order_events", 1))
-    out = run_keyed(events, "oid", OrderTimeoutProcessor(timeout_ms), ORDER_OUTPUT_SCHEMA,
-                    event_time_col="event_ts")
     root = scratch_path(spark, "keyed-process")
+    feed = recorded_order_feed(read_table(spark, base_dir, "order_events"), timeout_ms)
+    feed.write.parquet(f"{root}/feed")
+    out = run_keyed(watch_parquet_folder(spark, f"{root}/feed", feed.schema), "oid",
+                    OrderTimeoutProcessor(timeout_ms), ORDER_OUTPUT_SCHEMA, event_time_col="feed_ts")
     writer = (out.writeStream.format("parquet").option("path", f"{root}/out")
               .option("checkpointLocation", f"{root}/checkpoint").outputMode("append")
               .trigger(availableNow=True))

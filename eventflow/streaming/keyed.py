@@ -21,6 +21,8 @@ from pyspark.sql.streaming.stateful_processor import (
     TimerValues,
 )
 
+from eventflow.operators.watermark import with_bounded_watermark
+
 ORDER_OUTPUT_SCHEMA = "oid long, status string, create_ms long, pay_ms long"
 
 
@@ -31,6 +33,10 @@ class OrderTimeoutProcessor(StatefulProcessor):
     deadline.  A ``pay`` with state reports ``paid_on_time`` (before the deadline,
     disarming the timer) or ``paid_late``.  Any other event clears state and
     timer.  When the timer fires the order is reported as ``timeout``.
+
+    Timers fire only after a micro-batch.  Rows may carry ``wm_before``, the watermark just
+    before them; a deadline that it has passed is then reported before the row is handled,
+    so a later event in the same micro-batch can't clear it unseen.
     """
 
     def __init__(self, timeout_ms: int = 9_000):
@@ -49,8 +55,15 @@ class OrderTimeoutProcessor(StatefulProcessor):
         batch = pd.concat(list(rows)).sort_values("event_seq")
         oid = key[0]
         out = []
-        for kind, event_ms in zip(batch["event_type"], batch["event_ms"]):
+        marks = batch["wm_before"] if "wm_before" in batch else [float("-inf")] * len(batch)
+        for kind, event_ms, mark in zip(batch["event_type"], batch["event_ms"], marks):
             held = self.order.exists()
+            if held:
+                create_ms, armed = self.order.get()
+                if armed and mark >= create_ms + self.timeout_ms:
+                    out.append((oid, "timeout", create_ms, None))
+                    self._disarm()
+                    self.order.update((create_ms, False))
             if kind == "create" and not held:
                 self.order.update((int(event_ms), True))
                 self.handle.registerTimer(int(event_ms) + self.timeout_ms)
@@ -68,7 +81,8 @@ class OrderTimeoutProcessor(StatefulProcessor):
                     self._disarm()
                     self.order.clear()
         if out:
-            yield pd.DataFrame(out, columns=["oid", "status", "create_ms", "pay_ms"])
+            found = pd.DataFrame(out, columns=["oid", "status", "create_ms", "pay_ms"])
+            yield found.astype({"pay_ms": "Int64"})
 
     def handleExpiredTimer(self, key, timerValues: TimerValues,
                            expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -101,3 +115,22 @@ def run_keyed(events: DataFrame, key: str, processor: StatefulProcessor, output_
 def order_events_with_time(events: DataFrame) -> DataFrame:
     """Order events with an event-time timestamp column ``event_ts`` for watermarking."""
     return events.withColumn("event_ts", F.timestamp_millis("event_ms"))
+
+
+def recorded_order_feed(events: DataFrame, timeout_ms: int) -> DataFrame:
+    """Recorded order events with the feed's progress, closed by a row of no order that passes all deadlines.
+
+    Adds ``wm_before`` (largest event time of earlier arrivals minus 1 ms) and ``feed_ts`` (largest event
+    time so far), on which a stream sets its watermark: no row is ever behind it.
+    """
+    marked = with_bounded_watermark(events.select("event_seq", "oid", "event_type", "event_ms"),
+                                    "event_seq", "event_ms", 1)
+    # Whole numbers must not be null here: pandas would turn the columns, keys included, into doubles.
+    rows = (marked.withColumn("wm_before", F.coalesce("wm_before", F.lit(-1 << 62)))
+            .withColumn("feed_ms", F.greatest("event_ms", F.col("wm_before") + 1)))
+    end = events.agg(
+        (F.max("event_seq") + 1).alias("event_seq"), (F.min("oid") - 1).alias("oid"),
+        F.lit(None).cast("string").alias("event_type"), F.max("event_ms").alias("event_ms"),
+        F.max("event_ms").alias("wm_before"), (F.max("event_ms") + timeout_ms + 2).alias("feed_ms"))
+    return (rows.unionByName(end.where("event_ms is not null"))
+            .withColumn("feed_ts", F.timestamp_millis("feed_ms")).drop("feed_ms"))
