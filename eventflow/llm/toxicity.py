@@ -132,7 +132,7 @@ def _class_counts(labelled: DataFrame, parts) -> DataFrame:
             seen = {False: Counter(), True: Counter()}
             for text, toxic in zip(rows["text"], rows["toxic"], strict=True):
                 seen[bool(toxic)].update(parts(fold(text)))
-            keys = list(seen[False] | seen[True])
+            keys = pd.Series(list(seen[False] | seen[True]), dtype=object)  # also without any part
             yield pd.DataFrame({"part": keys, "clean": [seen[False][k] for k in keys],
                                 "toxic": [seen[True][k] for k in keys]})
 

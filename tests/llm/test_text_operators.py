@@ -20,6 +20,12 @@ def docs_of(spark, rows):
 
 # ---- toxicity ------------------------------------------------------------------------------
 
+def test_alike_classes_give_an_empty_lexicon(spark):
+    rows = [(i, "the same few words", i % 2 == 0) for i in range(20)]
+    lexicon = toxicity.fit_lexicon(spark.createDataFrame(rows, "doc_id long, text string, toxic boolean"))
+    assert lexicon.weights == {} and lexicon.exceptions == []
+
+
 def test_fold_undoes_disguises():
     assert toxicity.fold("An 1d10t!\nÏn 2024, ІDIOT") == " an idiot ïn 2024 idiot "
     assert toxicity.fold(None) == toxicity.fold("") == "  "
