@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,17 +27,23 @@ from pyspark.sql import types as T
 POOL = 256
 #: How byte-level BPE splits a text before merging.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: From about a million blanks in a row on, the look-ahead in PATTERN runs out of stack.
+LONG_RUN = 500_000
+_BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_BLANKS = re.compile(f"(?<!{_BLANK}){_BLANK}{{{LONG_RUN},}}")
 
+#: Splits texts by PATTERN, and takes a run of blanks as one part.
+Encodings = tuple[tiktoken.Encoding, tiktoken.Encoding]
+_LOADED: dict[str, Encodings] = {}
 
-_LOADED: dict[str, tiktoken.Encoding] = {}
 
-
-def load_ranks(path: str) -> tiktoken.Encoding:
+def load_ranks(path: str) -> Encodings:
     """The tokenizer of a rank file (token in base64, rank), loaded once per worker."""
     if path not in _LOADED:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-        _LOADED[path] = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        _LOADED[path] = tuple(tiktoken.Encoding("ranks", pat_str=x, mergeable_ranks=ranks, special_tokens={})
+                              for x in (PATTERN, r"\s+"))
     return _LOADED[path]
 
 
@@ -45,9 +52,17 @@ def ranks_path(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def token_ids(encoding: tiktoken.Encoding, text: str) -> bytes:
+def token_ids(encodings: Encodings, text: str) -> bytes:
     """Ids of a text as little-endian unsigned 32-bit numbers."""
-    return encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+    split, blanks = encodings
+    parts, start = [], 0
+    for run in _LONG_BLANKS.finditer(text) if len(text) >= LONG_RUN else ():
+        # As in PATTERN, the last blank before another character isn't part of the run.
+        end = run.end() - (run.end() < len(text))
+        parts += [(split, text[start:run.start()]), (blanks, text[run.start():end])]
+        start = end
+    parts.append((split, text[start:]))
+    return b"".join(x.encode_to_numpy(part, disallowed_special=()).astype("<u4").tobytes() for x, part in parts)
 
 
 def tokenise(docs: DataFrame, end_id: int = 0, ranks_file: str | None = None) -> DataFrame:
@@ -61,9 +76,9 @@ def tokenise(docs: DataFrame, end_id: int = 0, ranks_file: str | None = None) ->
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = load_ranks(path)
+        encodings = load_ranks(path)
         for texts in batches:
-            yield pd.Series([token_ids(encoding, x or "") + end for x in texts])
+            yield pd.Series([token_ids(encodings, x or "") + end for x in texts])
 
     return docs.select("doc_id", ids("text").alias("ids"), F.lit(0).cast("long").alias("loss_from"))
 
@@ -174,10 +189,10 @@ def pack_documents(docs: DataFrame, max_tokens: int = 1024, max_segments: int =
     path, end = ranks_path(ranks_file), np.array([end_id], dtype="<u4").tobytes()
 
     def read(slices: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes, int]]:
-        encoding = load_ranks(path)
+        encodings = load_ranks(path)
         for rows in slices:
             for doc, text in zip(*(rows.column(i).to_pylist() for i in range(2)), strict=True):
-                yield doc, token_ids(encoding, text or "") + end, 0
+                yield doc, token_ids(encodings, text or "") + end, 0
 
     return docs.select("doc_id", "text").mapInArrow(
         _packing(read, (max_tokens, max_segments, max_tokens), shortest_cut), PIECES)

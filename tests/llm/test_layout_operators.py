@@ -130,6 +130,20 @@ def test_token_ids_equal_the_tokenizer_library(spark):
     check_packed(packing.pack_documents(rows, 16, 4, shortest_cut=2).collect(), examples, (16, 4, 16))
 
 
+def test_long_runs_of_blanks_are_tokenised(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    run = 2_000_000
+    texts = ["a b" + " " * run + "x  y", "\n" * run, "x" + " \n\u3000\t" * (run // 4) + "\ny" + " " * run]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = {i: np.array(tokenizer.encode(x, add_special_tokens=False).ids + [0], dtype="<u4").tobytes()
+            for i, x in enumerate(texts)}
+    assert all(r["ids"] == want[r["doc_id"]] for r in packing.tokenise(rows).collect())
+    packed = packing.pack_documents(rows).groupBy("doc_id").agg(F.sum("length").alias("tokens")).collect()
+    assert {r["doc_id"]: r["tokens"] for r in packed} == {k: len(v) // 4 for k, v in want.items()}
+
+
 # ---- urls ----------------------------------------------------------------------------------
 
 def test_urls_are_parsed_and_ruled(spark):
