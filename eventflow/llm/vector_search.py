@@ -89,11 +89,13 @@ class CentroidGraph:
 
 
 def _nearest(queries: pd.DataFrame, rows: pd.DataFrame, count: int) -> pd.DataFrame:
-    """The ``count`` nearest rows of each query, ties to the smaller id."""
-    vectors, ids = matrix(rows["vector"]), rows["vec_id"].to_numpy()
+    """The ``count`` nearest ids of each query, each by its nearest row; ties to the smaller id."""
+    rows = rows.sort_values("vec_id", kind="stable")
+    vectors = matrix(rows["vector"])
+    ids, starts = np.unique(rows["vec_id"].to_numpy(), return_index=True)
     out = []
     for query, vector in zip(queries["query"], matrix(queries["vector"]), strict=True):
-        far = np.sqrt(np.square(vectors - vector).sum(axis=1))
+        far = np.minimum.reduceat(np.sqrt(np.square(vectors - vector).sum(axis=1)), starts)
         best = np.arange(len(far))
         if len(far) > count:
             best = np.flatnonzero(far <= np.partition(far, count - 1)[count - 1])
@@ -114,7 +116,7 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, count: int = 10, ratio:
 
     The centroids are fitted on about ``max_sample`` vectors; every vector is indexed, in up to
     ``copies`` lists within ``boundary`` times the nearest distance.  A larger ``ratio`` searches
-    more lists; each query searches lists with ``least_rows`` entries or more, if there are so many.
+    more lists; each query searches lists with ``least_rows`` ids or more, if there are so many.
     """
     vectors = rows.select("vec_id", F.col("embedding").alias("vector")).where(
         F.col("vec_id").isNotNull() & is_usable(F.col("vector")))
@@ -141,8 +143,11 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, count: int = 10, ratio:
             yield batch.iloc[row].assign(list=order[row, place])
 
     posted = materialise(vectors.mapInPandas(post, "vec_id long, vector array<float>, list int"))
-    held = dict(posted.groupBy("list").count().collect())
-    blocks = {k: 1 + n // LIST_ROWS for k, n in held.items()}
+    blocks = {k: 1 + n // LIST_ROWS for k, n in posted.groupBy("list").count().collect()}
+    # An id counts once in a list, but may lie in many lists if its rows differ.
+    listed = materialise(posted.select("list", "vec_id").distinct())
+    held = dict(listed.groupBy("list").count().collect())
+    most_lists = listed.groupBy("vec_id").count().agg(F.max("count")).first()[0]
 
     asked = materialise(queries.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("vector"))
                         .where(F.col("query_id").isNotNull() & is_usable(F.col("vector")))
@@ -150,7 +155,7 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, count: int = 10, ratio:
                         .withColumn("query", F.xxhash64("vector")))
     # Equal query vectors are searched once, with one more match to leave out a query's own row.
     distinct = asked.groupBy("query").agg(F.first("vector").alias("vector"))
-    enough = max(least_rows, copies * (count + 1))
+    enough = max(least_rows, most_lists * (count + 1))
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         walk = graph.value

@@ -221,6 +221,25 @@ def test_nearest_vectors_match_brute_force(spark):
     assert vector_search.nearest_vectors(few.limit(0), few).count() == 0
 
 
+def test_repeated_vectors_take_no_places(spark):
+    draw = np.random.default_rng(6)
+    points = np.float32(draw.standard_normal((300, 8)))
+    once = [(i, p.tolist()) for i, p in enumerate(points)]
+    near = [(1, (points[0] + 0.001 * i).tolist()) for i in range(1, 21)]
+    queries = spark.createDataFrame(once[:5], "vec_id long, embedding array<float>")
+    for extra in (once, once[:1] * 20, near):
+        ids = np.array([r[0] for r in once + extra])
+        every = np.array([r[1] for r in once + extra])
+        df = spark.createDataFrame(once + extra, "vec_id long, embedding array<float>")
+        got = defaultdict(list)
+        for r in vector_search.nearest_vectors(df, queries, 10, ratio=1.0, least_rows=300).orderBy("rank").collect():
+            got[r["query_id"]].append(r["vec_id"])
+        for query in range(5):
+            far = np.sqrt(((every - points[query]) ** 2).sum(axis=1))
+            best = {i: far[ids == i].min() for i in range(300) if i != query}
+            assert got[query] == sorted(best, key=best.get)[:10]
+
+
 def test_similar_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 20)
     rows = vector_rows()
