@@ -184,23 +184,35 @@ CUSTOM_SOURCE_SQL = "SELECT pass_seq, monitor_id, car_id, speed FROM car_passes"
 SPLIT_SOURCE_NAME = "eventflow_row_ranges"
 
 
-def custom_source(spark: SparkSession, base_dir: str, splits: int = 8) -> DataFrame:
+def custom_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the traffic table through a caller-supplied split reader (batch form).
 
-    The reader counts the rows from the parquet footer and reads row ranges, one
-    range per task; the same source streams by record position.  Columns
-    ``pass_seq, monitor_id, car_id, speed``.
+    The table is a parquet file or a folder of part files; each row group is read by a
+    task of its own.  The same source streams the part files as they arrive.  A table in
+    a store that only Spark can open is first copied to the shared checkpoint folder.
+    Columns ``pass_seq, monitor_id, car_id, speed``.
     """
-    from eventflow.sources.custom import make_split_source, parquet_row_count, parquet_row_range
+    from eventflow.sources.custom import (
+        make_split_source,
+        open_store,
+        parquet_batches,
+        parquet_files,
+        parquet_row_groups,
+    )
 
+    columns = ["pass_seq", "monitor_id", "car_id", "speed"]
+    path = table_path(base_dir, "car_passes")
+    try:
+        open_store(path)
+    except (OSError, ValueError):
+        path = scratch_path(spark, "split-source")
+        read_table(spark, base_dir, "car_passes").select(columns).write.parquet(path)
     source = make_split_source(SPLIT_SOURCE_NAME,
                                "pass_seq long, monitor_id string, car_id string, speed long",
-                               parquet_row_count, parquet_row_range)
+                               parquet_files, parquet_row_groups, parquet_batches)
     spark.dataSource.register(source)
     return (spark.read.format(SPLIT_SOURCE_NAME)
-            .option("path", table_path(base_dir, "car_passes"))
-            .option("columns", "pass_seq,monitor_id,car_id,speed")
-            .option("splits", str(splits)).load())
+            .option("path", path).option("columns", ",".join(columns)).load())
 
 
 # ---------------------------------------------------------------- map with resource

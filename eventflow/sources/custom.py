@@ -1,20 +1,23 @@
 """Custom sources: ingest records from a caller-supplied reader over splits.
 
-:func:`make_split_source` turns two caller functions into a Spark Python data
+:func:`make_split_source` turns three caller functions into a Spark Python data
 source usable in batch (``spark.read``) and streaming (``spark.readStream``):
 
-* ``count_records(options) -> int``: how many records are available now;
-* ``read_records(options, lo, hi) -> iterator of tuples``: records ``lo .. hi-1``.
+* ``list_parts(options) -> list of str``: names of the parts available now, such as files;
+* ``split_parts(options, parts) -> list``: the splits of these parts, one task each;
+* ``read_split(options, split) -> iterator of Arrow record batches``.
 
-Batch reads cut ``[0, count)`` into ``splits`` ranges, one task each.  Streams
-use the record position as offset: every micro-batch reads the records that
-arrived since the last committed offset, again in ``splits`` ranges, so a query
-restarted from its checkpoint resumes exactly where it stopped.
+A part must not change once it is listed.  A stream's offset holds the names of the
+parts read so far: every micro-batch reads the parts that are new since the last
+committed offset, whatever their names, so a query restarted from its checkpoint
+resumes exactly where it stopped.
 """
 
 from __future__ import annotations
 
-from typing import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from typing import TYPE_CHECKING, Any
 
 from pyspark.sql.datasource import (
     DataSource,
@@ -23,53 +26,47 @@ from pyspark.sql.datasource import (
     InputPartition,
 )
 
-
-class RecordRange(InputPartition):
-    """Records ``lo`` (inclusive) to ``hi`` (exclusive)."""
-
-    def __init__(self, lo: int, hi: int):
-        self.lo = lo
-        self.hi = hi
-
-
-def _ranges(lo: int, hi: int, splits: int) -> list[RecordRange]:
-    splits = max(1, splits)
-    size = max(1, -(-(hi - lo) // splits))
-    return [RecordRange(a, min(a + size, hi)) for a in range(lo, hi, size)] or [RecordRange(lo, lo)]
+if TYPE_CHECKING:
+    import pyarrow as pa
+    from pyarrow.fs import FileSystem
 
 
 def make_split_source(name: str, schema: str,
-                      count_records: Callable[[dict], int],
-                      read_records: Callable[[dict, int, int], Iterator[tuple]]) -> type:
-    """Build a data source class named ``name`` from the caller's two functions."""
+                      list_parts: Callable[[dict], list[str]],
+                      split_parts: Callable[[dict, list[str]], list],
+                      read_split: Callable[[dict, Any], Iterable[pa.RecordBatch]]) -> type:
+    """Build a data source class named ``name`` from the caller's three functions."""
 
-    class SplitReader(DataSourceReader):
-        def __init__(self, options: dict):
+    class Splits:
+        def __init__(self, options: dict, schema):
             self.options = options
+            self.columns = schema
 
-        def partitions(self):
-            total = count_records(self.options)
-            return _ranges(0, total, int(self.options.get("splits", "1")))
+        def splits(self, parts: list[str]) -> list[InputPartition]:
+            # Without any split, one empty task keeps the plan valid.
+            return [InputPartition(x) for x in split_parts(self.options, parts)] or [InputPartition(None)]
 
-        def read(self, partition: RecordRange):
-            yield from read_records(self.options, partition.lo, partition.hi)
+        def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+            from pyspark.sql.pandas.types import to_arrow_schema
 
-    class SplitStreamReader(DataSourceStreamReader):
-        def __init__(self, options: dict):
-            self.options = options
+            wanted = to_arrow_schema(self.columns)
+            if partition.value is not None:
+                for batch in read_split(self.options, partition.value):
+                    yield batch.select(wanted.names).cast(wanted)
+
+    class SplitReader(Splits, DataSourceReader):
+        def partitions(self):
+            return self.splits(list_parts(self.options))
 
+    class SplitStreamReader(Splits, DataSourceStreamReader):
         def initialOffset(self) -> dict:
-            return {"position": 0}
+            return {"parts": []}
 
         def latestOffset(self) -> dict:
-            return {"position": count_records(self.options)}
+            return {"parts": sorted(list_parts(self.options))}
 
         def partitions(self, start: dict, end: dict):
-            return _ranges(start["position"], end["position"],
-                           int(self.options.get("splits", "1")))
-
-        def read(self, partition: RecordRange):
-            yield from read_records(self.options, partition.lo, partition.hi)
+            return self.splits(sorted(set(end["parts"]) - set(start["parts"])))
 
         def commit(self, end: dict) -> None:
             return None
@@ -83,39 +80,52 @@ def make_split_source(name: str, schema: str,
             return schema
 
         def reader(self, schema):
-            return SplitReader(self.options)
+            return SplitReader(self.options, schema)
 
         def streamReader(self, schema):
-            return SplitStreamReader(self.options)
+            return SplitStreamReader(self.options, schema)
 
     SplitSource.__name__ = f"SplitSource_{name}"
     return SplitSource
 
 
-def parquet_row_count(options: dict) -> int:
-    """Rows in the parquet file at option ``path`` (from its footer)."""
-    import pyarrow.parquet as pq
+def open_store(path: str) -> tuple[FileSystem, str]:
+    """File system of a path or URI, and the path in it; raises if Python can't reach the store."""
+    from pyarrow.fs import FileSystem, LocalFileSystem
+
+    from eventflow.session import local_path
+
+    path = local_path(path)
+    return FileSystem.from_uri(path) if "://" in path else (LocalFileSystem(), path)
+
 
-    return pq.ParquetFile(options["path"]).metadata.num_rows
+def parquet_files(options: dict) -> list[str]:
+    """Part files of the parquet table at option ``path``, which is a file or a folder."""
+    from pyarrow.fs import FileSelector, FileType
+
+    store, path = open_store(options["path"])
+    if store.get_file_info(path).type == FileType.File:
+        return [path]
+    found = store.get_file_info(FileSelector(path, recursive=True))
+    return sorted(x.path for x in found if x.type == FileType.File
+                  and not any(p.startswith(("_", ".")) for p in x.path[len(path):].split("/")))
+
+
+def parquet_row_groups(options: dict, files: list[str]) -> list[tuple[str, int]]:
+    """(file, number) of every row group, from the footers."""
+    import pyarrow.parquet as pq
 
+    store, _ = open_store(options["path"])
+    with ThreadPoolExecutor(16) as pool:
+        counts = pool.map(lambda x: pq.read_metadata(x, filesystem=store).num_row_groups, files)
+        return [(x, i) for x, n in zip(files, counts, strict=True) for i in range(n)]
 
-def parquet_row_range(options: dict, lo: int, hi: int) -> Iterator[tuple]:
-    """Rows ``lo .. hi-1`` of the parquet file at ``path``, columns from option ``columns``.
 
-    Only the row groups overlapping the range are read.
-    """
+def parquet_batches(options: dict, split: tuple[str, int]) -> Iterator[pa.RecordBatch]:
+    """Rows of one row group, columns from option ``columns``."""
     import pyarrow.parquet as pq
 
-    f = pq.ParquetFile(options["path"])
-    columns = options["columns"].split(",")
-    start = 0
-    for g in range(f.num_row_groups):
-        n = f.metadata.row_group(g).num_rows
-        if start + n > lo and start < hi:
-            table = f.read_row_group(g, columns=columns)
-            a, b = max(lo - start, 0), min(hi - start, n)
-            for row in table.slice(a, b - a).to_pylist():
-                yield tuple(row[c] for c in columns)
-        start += n
-        if start >= hi:
-            break
+    store, _ = open_store(options["path"])
+    file, group = split
+    with pq.ParquetFile(file, filesystem=store) as table:
+        yield from table.iter_batches(row_groups=[group], columns=options["columns"].split(","))
