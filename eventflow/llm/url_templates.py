@@ -11,6 +11,7 @@ over all hosts.  Everything runs as DataFrame expressions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from eventflow.llm.common import ascii_lower, materialise
 _HOST = r"(?s)^.*?://([^/?#]*)"
 _PATH = r"(?s)^.*?://[^/?#]*([^?#]*)"
 _VARIABLE = r"[0-9a-fA-F]{8}[0-9a-fA-F-]{8,}|[0-9]+"
+#: Segments of every template; a shorter path has empty ones at its end.
+LEAST_LEVELS = 3
 
 
 def url_host(url: Column) -> Column:
@@ -47,21 +50,45 @@ def matched_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def _generalised(shapes: DataFrame, level: int, least_children: int) -> DataFrame:
-    """Add t<level>: the segment at ``level``, or * where the position is variable."""
-    parent = ["host", *[f"t{i}" for i in range(1, level)]]
-    segment = f"s{level}"
-    children = shapes.groupBy(*parent, segment).agg(F.sum("pages").alias("__own"))
+    """Extend ``branch`` by the segment at ``level``, or by * where the position is variable."""
+    parent = ["host", "branch"]
+    shapes = shapes.withColumn("__segment", F.coalesce(F.get("__shape", F.lit(level - 1)), F.lit("")))
+    children = shapes.groupBy(*parent, "__segment").agg(F.sum("pages").alias("__own"))
     totals = children.groupBy(*parent).agg(F.count(F.lit(1)).alias("__kinds"), F.sum("__own").alias("__all"))
     variable = (F.col("__kinds") >= least_children) & (F.col("__own") * F.col("__kinds") <= 2 * F.col("__all"))
     named = (children.join(totals, parent)
-             .select(*parent, segment, F.when(variable, "*").otherwise(F.col(segment)).alias(f"t{level}")))
-    return materialise(shapes.join(named, [*parent, segment]))
+             .select(*parent, "__segment", F.when(variable, "*").otherwise(F.col("__segment")).alias("__name")))
+    return materialise(shapes.join(named, [*parent, "__segment"])
+                       .withColumn("branch", F.concat("branch", F.array("__name"))).drop("__segment", "__name"))
+
+
+def _tree(shapes: DataFrame, least_children: int) -> tuple[DataFrame, int]:
+    """Add ``branch`` and ``levels``, the number of levels down to where it no longer divides.
+
+    Also returns the largest number of levels.
+    """
+    shapes = shapes.withColumn("branch", F.array().cast("array<string>"))
+    ended, level = [], 0
+    while True:
+        level += 1
+        shapes = _generalised(shapes, level, least_children)
+        if level < LEAST_LEVELS:
+            continue
+        divides = (F.count(F.lit(1)) > 1) & (F.max(F.size("__shape")) > level)
+        shapes = materialise(shapes.join(shapes.groupBy("host", "branch").agg(divides.alias("__on")), ["host", "branch"]))
+        rest = F.slice("__shape", F.lit(level + 1), F.greatest(F.size("__shape") - level, F.lit(0)))
+        ended.append(shapes.where(~F.col("__on")).drop("__on")
+                     .withColumn("branch", F.concat("branch", rest)).withColumn("levels", F.lit(level)))
+        shapes = shapes.where("__on").drop("__on")
+        if shapes.isEmpty():
+            return reduce(DataFrame.unionByName, ended), level
 
 
 def _smoothed(shapes: DataFrame, level: int, weight: float) -> DataFrame:
     """Replace ``purity`` (of the branch above) by that of the merged branch at ``level``."""
-    parent = ["host", *[f"t{i}" for i in range(1, level)]]
-    node = [*parent, f"t{level}"]
+    parent, node = ["host", "__above"], ["host", "__above", "__node"]
+    shapes = (shapes.withColumn("__above", F.slice("branch", 1, level - 1))
+              .withColumn("__node", F.get("branch", F.lit(level - 1))))
     siblings = Window.partitionBy(*parent)
     nodes = shapes.groupBy(*node).agg(F.sum("labelled").alias("__n"), F.sum("bad").alias("__bad"))
     share = F.sum("__bad").over(siblings) / F.sum("__n").over(siblings)
@@ -72,38 +99,37 @@ def _smoothed(shapes: DataFrame, level: int, weight: float) -> DataFrame:
     nodes = (nodes.withColumn("__side", side)
              .select(*node, F.sum("__n").over(merged).alias("__n"), F.sum("__bad").over(merged).alias("__bad")))
     purity = (F.col("__bad") + weight * F.col("purity")) / (F.col("__n") + weight)
-    return shapes.join(nodes, node).withColumn("purity", purity).drop("__n", "__bad")
+    return shapes.join(nodes, node).withColumn("purity", purity).drop("__n", "__bad", "__above", "__node")
 
 
-def judge_templates(urls: DataFrame, depth: int = 3, least_children: int = 20, weight: float = 5.0
-                    ) -> DataFrame:
+def judge_templates(urls: DataFrame, least_children: int = 20, weight: float = 5.0) -> DataFrame:
     """Add ``template`` and ``purity`` to rows of (host, path, bad).
 
-    ``bad`` is true, false or, where unlabelled, null.  The tree looks at the first ``depth``
-    segments of a path.  ``purity`` is the smoothed share of bad labels (0 to 1); without any
-    label it is 0.5.  Columns of the two result names are replaced; others pass through.
+    ``bad`` is true, false or, where unlabelled, null.  The tree follows the segments of the paths
+    as far down as they differ.  ``purity`` is the smoothed share of bad labels (0 to 1); without
+    any label it is 0.5.  Columns of the two result names are replaced; others pass through.
     """
-    segments = F.split("path", "/")
-    names = [f"s{i}" for i in range(1, depth + 1)]
-    shape = F.array(*[F.coalesce(F.regexp_replace(F.get(segments, F.lit(i)), _VARIABLE, "*"), F.lit(""))
-                      for i in range(1, depth + 1)])
+    segments = F.split(F.coalesce("path", F.lit("")), "/")
+    shape = F.transform(F.slice(segments, F.lit(2), F.size(segments)), lambda x: F.regexp_replace(x, _VARIABLE, "*"))
+    shape = F.concat(shape, F.array_repeat(F.lit(""), F.lit(LEAST_LEVELS + 1) - F.size(segments)))
     urls = urls.drop("template", "purity").withColumn("__shape", shape)
-    shapes = urls.groupBy("host", "__shape").agg(
+    shapes = materialise(urls.groupBy("host", "__shape").agg(
         F.count(F.lit(1)).alias("pages"), F.count("bad").alias("labelled"),
-        F.count_if(F.col("bad")).alias("bad"))
-    shapes = materialise(shapes.select("*", *[F.col("__shape")[i].alias(n) for i, n in enumerate(names)]))
-    for level in range(1, depth + 1):
-        shapes = _generalised(shapes, level, least_children)
+        F.count_if(F.col("bad")).alias("bad")))
+    shapes, deepest = _tree(shapes, least_children)
 
-    levels = [f"t{i}" for i in range(1, depth + 1)]
     whole = shapes.agg(((F.sum("bad") + 1) / (F.sum("labelled") + 2)).alias("share")).first()["share"]
-    everywhere = shapes.groupBy(*levels).agg(
+    everywhere = shapes.groupBy("branch").agg(
         ((F.sum("bad") + weight * F.lit(whole)) / (F.sum("labelled") + weight)).alias("purity"))
-    shapes = shapes.join(everywhere, levels)
-    for level in range(1, depth + 1):
+    shapes, ended = shapes.join(everywhere, "branch"), []
+    for level in range(1, deepest + 1):
         shapes = materialise(_smoothed(shapes, level, weight))
-    judged = shapes.select(F.col("host").alias("__host"), F.col("__shape").alias("__judged"),
-                           F.concat_ws("/", "host", *levels).alias("template"), "purity")
+        if level >= LEAST_LEVELS:
+            ended.append(shapes.where(F.col("levels") == level))
+            shapes = shapes.where(F.col("levels") > level)
+    judged = reduce(DataFrame.unionByName, ended).select(
+        F.col("host").alias("__host"), F.col("__shape").alias("__judged"),
+        F.concat_ws("/", "host", "branch").alias("template"), "purity")
     return (urls.join(judged, (F.col("host") == F.col("__host")) & (F.col("__shape") == F.col("__judged")))
             .drop("__host", "__judged", "__shape"))
 

@@ -177,6 +177,18 @@ def test_templates_generalise_and_learn(spark):
     assert all((r["purity"] > 0.8) if "spam" in r["path"] else (r["purity"] < 0.2) for r in got)
 
 
+def test_templates_tell_deep_branches_apart(spark):
+    # Invented urls: they differ from the fifth segment on; one has very many segments.
+    rows = [("h.test", f"/a/b/c/d/{kind}/{i}", kind == "spam" if i < 50 else None) for kind in ("spam", "news") for i in range(60)]
+    rows += [("h.test", "/a/b/c/d" + "/x" * 500, None), ("h.test", "/a/b", None), ("h.test", None, None)]
+    got = url_templates.judge_templates(spark.createDataFrame(rows, "host string, path string, bad boolean")).collect()
+    assert len(got) == len(rows)
+    purity = {r["template"]: r["purity"] for r in got}
+    assert purity["h.test/a/b/c/d/spam/*"] > 0.8 and purity["h.test/a/b/c/d/news/*"] < 0.2
+    assert set(purity) == {"h.test/a/b/c/d/spam/*", "h.test/a/b/c/d/news/*", "h.test/a/b/c/d" + "/x" * 500,
+                           "h.test/a/b/", "h.test///"}
+
+
 # ---- vectors -------------------------------------------------------------------------------
 
 VECTORS = "vec_id long, embedding array<float>, label int, score string"
