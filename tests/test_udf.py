@@ -69,3 +69,18 @@ def test_window_function_gets_bounds_and_rows(spark):
     got = sorted(tuple(r) for r in apply_per_window(
         df, ["k"], "t", 5000, fn, "k string, start long, end long, n long, top long").collect())
     assert got == [("a", 0, 5000, 2, 7), ("a", 5000, 10000, 1, 1)]
+
+
+def test_tasks_open_only_the_first_city_file(spark, small_dir, monkeypatch):
+    from eventflow.plans import extensions
+
+    opened = []
+    resource = extensions._city_file_resource
+    monkeypatch.setattr(extensions, "_city_file_resource", lambda path: opened.append(path) or resource(path))
+    want = sorted(map(tuple, extensions.static_city_lookup(spark, small_dir).collect()), key=str)
+    assert sorted(map(tuple, extensions.map_with_resource(spark, small_dir).collect()), key=str) == want
+    first = extensions.first_city_file(spark, small_dir).count()
+    assert spark.read.parquet(opened[0]).count() == first < spark.read.parquet(f"{small_dir}/city_files.parquet").count()
+    monkeypatch.setattr(extensions, "RESOURCE_BYTES", 1)
+    assert sorted(map(tuple, extensions.map_with_resource(spark, small_dir).collect()), key=str) == want
+    assert len(opened) == 1
