@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.llm.decontamination import find_passages
 from eventflow.llm.language import fit_languages, languages
 from eventflow.llm.line_dedup import build_index, drop_repeated_lines
 from eventflow.llm.mixing import mix_sources
@@ -121,3 +122,13 @@ def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> Data
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return drop_repeated_lines(docs, build_index(docs, min_docs=3, min_chars=20)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document that lie in a ten-word passage of a benchmark item, and the items found."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    hits = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return find_passages(docs, read_table(spark, base_dir, "benchmark"), span=10).select(
+        "doc_id", "n_words", hits.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"))
