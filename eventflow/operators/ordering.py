@@ -31,14 +31,15 @@ from pyspark.sql import functions as F
 
 BUCKET_COL = "_order_bucket"
 
-_OPS = ("sum", "max", "min", "nearest", "collect")
+_OPS = ("sum", "max", "min", "xor", "nearest", "collect")
 
 
 @dataclass(frozen=True)
 class Scan:
     """One scanned column.
 
-    ``op`` is ``sum``, ``max``, ``min``, ``nearest`` or ``collect``; ``nearest`` is
+    ``op`` is ``sum``, ``max``, ``min``, ``xor`` (of long values, as for running
+    fingerprints), ``nearest`` or ``collect``; ``nearest`` is
     the closest non-null value in scan direction (the latest one before a row for a
     forward scan, the next one after it for a reverse scan) and ``collect`` gathers
     all values so far into an array in no particular order (sort it afterwards).  ``inclusive`` decides whether
@@ -114,6 +115,8 @@ def _window_value(spec: Scan, v: Column, w) -> Column:
         return F.max(v).over(frame)
     if spec.op == "min":
         return F.min(v).over(frame)
+    if spec.op == "xor":
+        return F.bit_xor(v).over(frame)
     if spec.op == "collect":
         return F.collect_list(v).over(frame)
     if spec.reverse:
@@ -128,6 +131,8 @@ def _bucket_summary(spec: Scan, v: Column, order_struct: Column) -> Column:
         return F.max(v)
     if spec.op == "min":
         return F.min(v)
+    if spec.op == "xor":
+        return F.bit_xor(v)
     if spec.op == "collect":
         return F.collect_list(v)
     ranked = F.when(v.isNotNull(), order_struct)
@@ -146,6 +151,8 @@ def _carry_value(spec: Scan, v: Column, w) -> Column:
         return F.max(v).over(frame)
     if spec.op == "min":
         return F.min(v).over(frame)
+    if spec.op == "xor":
+        return F.bit_xor(v).over(frame)
     if spec.op == "collect":
         return F.flatten(F.collect_list(v).over(frame))
     if spec.reverse:
@@ -160,6 +167,8 @@ def _combine(spec: Scan, within: Column, carried: Column) -> Column:
         return F.greatest(within, carried)
     if spec.op == "min":
         return F.least(within, carried)
+    if spec.op == "xor":
+        return F.coalesce(within, F.lit(0)).bitwiseXOR(F.coalesce(carried, F.lit(0)))
     if spec.op == "collect":
         return F.when(carried.isNull(), within).otherwise(F.concat(carried, within))
     return F.coalesce(within, carried)

@@ -107,3 +107,14 @@ def test_gap_sessions_match_replay(spark):
                 start = t
             assert got[seq_] == start, seq_
             prev = t
+
+
+def test_running_fingerprint(spark):
+    rows = [(i, "hot" if i % 5 else "cold", (i * 7919) ** 3 % 2**40) for i in range(300)]
+    df = spark.createDataFrame(rows, "seq long, k string, v long")
+    found = {r["seq"]: (r["before"], r["so_far"]) for r in scan(df, ["seq"], [
+        Scan("before", "xor", F.col("v"), inclusive=False), Scan("so_far", "xor", F.col("v"))], ["k"], buckets=4).collect()}
+    state = {"hot": 0, "cold": 0}
+    for seq, key, value in rows:
+        assert found[seq] == (state[key], state[key] ^ value)
+        state[key] ^= value
