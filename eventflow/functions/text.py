@@ -26,17 +26,19 @@ def _col(c) -> Column:
 
 
 def split_dropping_trailing(c, sep: str) -> Column:
-    """Split at every occurrence of the literal ``sep``, JVM ``String.split`` style.
+    """Split at every occurrence of the character ``sep``, JVM ``String.split`` style.
 
     ``"a,,b,,"`` gives ``[a, "", b]``, ``",a"`` gives ``["", a]``, ``""`` gives
     ``[""]`` and ``",,"`` gives ``[]``.  A null string gives null.
     """
+    if len(sep) != 1:
+        raise ValueError("sep must be one character")
     c = _col(c)
-    quoted = "\\Q" + sep + "\\E"
-    trimmed = F.regexp_replace(c, f"(?:{quoted})+\\z", "")
+    # Not a pattern: one that looks for separators at the end tries each run of them inside the line too.
+    trimmed = F.rtrim(c, F.lit(sep))
     return (F.when(c == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
-            .otherwise(F.split(trimmed, quoted, -1)))
+            .otherwise(F.split(trimmed, f"\\Q{sep}\\E", -1)))
 
 
 def is_whole_number(c) -> Column:

@@ -31,7 +31,7 @@ from eventflow.operators.watermark import TOO_LATE, lateness_status, with_bounde
 from eventflow.operators.windows import (
     CHUNK_COL,
     assign_chunks,
-    slide_in_chunks,
+    rank_in_windows,
     tumbling_start,
     windows_in_chunk,
 )
@@ -328,22 +328,10 @@ def window_speed_sorted(spark: SparkSession, base_dir: str, size_ms: int = 1_800
     """Every reading of every sliding window, ranked by speed (ties by arrival).
 
     Columns ``window_start_ms, window_end_ms, pass_seq, car_id, speed, rank``.
-    Each row is shuffled once to its time chunk and expanded into its windows
-    there; the per-window ranking then runs without another exchange.
     """
-    from pyspark.sql import Window
-
-    rows = _sliding_input(spark, base_dir)
-    expanded = slide_in_chunks(rows, "t", size_ms, slide_ms, chunk_ms=chunk_ms)
-    # The window start leads the partition keys, so the sort compares on it first;
-    # the chunk key keeps the existing partitioning valid (no second shuffle).
-    w = Window.partitionBy("window_start_ms", CHUNK_COL).orderBy("speed", "pass_seq")
-    ranked = expanded.select("window_start_ms", "pass_seq", "car_id", "speed",
-                             F.row_number().over(w).alias("_rank"))
-    # Derived columns are added after the ranking so the sort carries only what it needs.
-    return ranked.select("window_start_ms",
-                         (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
-                         "pass_seq", "car_id", "speed", F.col("_rank").cast("long").alias("rank"))
+    ranked = rank_in_windows(_sliding_input(spark, base_dir), "t", "speed", "pass_seq", size_ms, slide_ms, chunk_ms)
+    return ranked.select("window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
+                         "pass_seq", "car_id", "speed", "rank")
 
 
 # ---------------------------------------------------------------- per-vehicle state

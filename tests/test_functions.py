@@ -1,5 +1,7 @@
 """Splitting and strict parsing on small rows built here, odd ones included."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from eventflow.functions.text import (
@@ -27,6 +29,15 @@ def test_split_on_space_and_tab_literals(spark):
     assert tabs == [[" a  b  "], ["a", "b c"], ["   "]]
 
 
+def test_long_runs_of_separators_inside_a_line_take_linear_time(spark):
+    df = spark.createDataFrame([("a" + " " * 1_000_000 + "b  ",)], "s string")
+    sizes = df.select(F.size(split_dropping_trailing("s", " ")))
+    sizes.collect()
+    start = time.monotonic()
+    assert sizes.first()[0] == 1_000_001
+    assert time.monotonic() - start < 5
+
+
 def test_whole_number_accepts_digits_only(spark):
     rows = [("1715205017463",), ("x",), ("",), ("1.7e12",), ("NaN",), ("-5",), ("+5",),
             ("99999999999999999999999",), (None,), ("007",)]
