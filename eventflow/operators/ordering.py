@@ -230,6 +230,44 @@ def scan(df: DataFrame, order_by: Sequence[str], specs: Sequence[Scan],
     return out if bucketed else out.drop(BUCKET_COL)
 
 
+def _with_carried(df: DataFrame, specs: Sequence[Scan], carried: DataFrame | None,
+                  keys: Sequence[str]) -> DataFrame:
+    """Add ``_from_<name>`` for each scan: what earlier rows of the same key contribute."""
+    if any(s.reverse for s in specs):
+        raise ValueError("values are carried forward only")
+    if carried is None:
+        return df.withColumns({f"_from_{s.name}": F.lit(None) for s in specs})
+    if not keys:
+        row = carried.first()
+        return df.withColumns({f"_from_{s.name}": F.lit(row[s.name] if row else None) for s in specs})
+    held = carried.select(F.struct(*keys).alias("_held"), *[F.col(s.name).alias(f"_from_{s.name}") for s in specs])
+    return df.join(held, F.struct(*[df[k] for k in keys]) == held["_held"], "left").drop("_held")
+
+
+def scan_on(df: DataFrame, order_by: Sequence[str], specs: Sequence[Scan], carried: DataFrame | None,
+            partition_by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+    """:func:`scan` that goes on from earlier rows.
+
+    ``carried`` holds the partition columns and one column per scan, as :func:`carry` gives them
+    for all rows so far; None means that there were none.
+    """
+    found = _with_carried(scan(df, order_by, specs, partition_by, buckets), specs, carried, partition_by)
+    return found.withColumns({s.name: _combine(s, F.col(s.name), F.col(f"_from_{s.name}")) for s in specs}
+                             ).drop(*[f"_from_{s.name}" for s in specs])
+
+
+def carry(df: DataFrame, order_by: Sequence[str], specs: Sequence[Scan], carried: DataFrame | None,
+          partition_by: Sequence[str] = ()) -> DataFrame:
+    """What later rows need to know: the partition columns and each scan's value after all rows of ``df``.
+
+    Keys without a row in ``df`` are left out; their carried values stay as they are.
+    """
+    order = F.struct(*order_by)
+    ends = df.groupBy(*partition_by).agg(*[_bucket_summary(s, s.value, order).alias(s.name) for s in specs])
+    found = _with_carried(ends, specs, carried, partition_by)
+    return found.select(*partition_by, *[_combine(s, F.col(s.name), F.col(f"_from_{s.name}")).alias(s.name) for s in specs])
+
+
 def running_index(df: DataFrame, order_by: Sequence[str], name: str,
                   partition_by: Sequence[str] = (), buckets: int | None = None,
                   weight: Column | None = None, inclusive: bool = True) -> DataFrame:

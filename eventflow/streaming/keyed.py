@@ -97,6 +97,40 @@ class OrderTimeoutProcessor(StatefulProcessor):
         return None
 
 
+class DelayedAlertProcessor(StatefulProcessor):
+    """One alert per key a fixed time after its rows came in, by the clock of the stream.
+
+    Rows of a key that arrive in the same micro-batch are due at the same time and give one alert.
+    Pending alerts survive a restart of the stream.
+    """
+
+    def __init__(self, delay_ms: int = 2_000):
+        self.delay_ms = delay_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
+                        timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        for _ in rows:
+            pass
+        self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.delay_ms)
+        yield from ()
+
+    def handleExpiredTimer(self, key, timerValues: TimerValues,
+                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"key": [key[0]], "due_ms": [expiredTimerInfo.getExpiryTimeInMs()]})
+
+    def close(self) -> None:
+        return None
+
+
+def delayed_alerts(rows: DataFrame, key: str, delay_ms: int = 2_000) -> DataFrame:
+    """``key`` (as text) and ``due_ms``, once ``delay_ms`` have passed since a row of the stream came in."""
+    return run_keyed(rows.select(F.col(key).cast("string").alias("key")), "key", DelayedAlertProcessor(delay_ms),
+                     "key string, due_ms long", time_mode="ProcessingTime")
+
+
 def run_keyed(events: DataFrame, key: str, processor: StatefulProcessor, output_schema: str,
               time_mode: str = "EventTime", event_time_col: str | None = None,
               delay: str = "1 millisecond") -> DataFrame:

@@ -22,6 +22,17 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch_id"
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path``; any error but a missing path is raised."""
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 class UpsertLog:
     """A keyed table kept as one folder of upserts per micro-batch.
 
@@ -42,22 +53,11 @@ class UpsertLog:
         (df.select(*self.keys, *self.values).write.mode("overwrite")
          .parquet(f"{self.path}/{BATCH_COL}={batch_id}"))
 
-    @staticmethod
-    def _readable(spark: SparkSession, path: str) -> bool:
-        """Whether anything was written at ``path``; any error but a missing path is raised."""
-        try:
-            spark.read.parquet(path).limit(0).collect()
-            return True
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
-
     def exists(self, spark: SparkSession) -> bool:
-        return self._readable(spark, self.path)
+        return is_written(spark, self.path)
 
     def _latest_snapshot(self, spark: SparkSession, before: int | None) -> int | None:
-        if not self._readable(spark, self.snapshots):
+        if not is_written(spark, self.snapshots):
             return None
         snaps = spark.read.parquet(self.snapshots).select("upto").distinct()
         if before is not None:
