@@ -81,16 +81,16 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, max_texts: int = 20_000) -> LanguageModel:
     """Learn trigram distributions from rows of (text, lang).
 
-    About ``max_texts`` texts per language are used, chosen by a hash of the text.  Rows without
+    About ``max_texts`` texts per language are used, at least one, chosen by a hash of the row.  Rows without
     text or lang are left out.  Only counts per language and bin reach the driver.
     """
-    labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    per_language = labelled.groupBy("lang").count().withColumnRenamed("count", "n")
-    shares = {r["lang"]: min(1.0, max_texts / r["n"]) for r in per_language.collect()}
-    if not shares:
+    labelled = labelled.where("text is not null and lang is not null").select(
+        "text", "lang", F.pmod(F.xxhash64(*labelled.columns), F.lit(1 << 30)).alias("draw"))
+    most = {r["lang"]: max(r["first"], int(min(1.0, max_texts / r["n"]) * (1 << 30))) for r in labelled.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n"), F.min("draw").alias("first")).collect()}
+    if not most:
         return LanguageModel([], np.empty((0, BINS)))
-    share = F.element_at(F.create_map(*[x for k, v in shares.items() for x in (F.lit(k), F.lit(v))]), F.col("lang"))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)
+    drawn = F.col("draw") <= F.element_at(F.create_map(*[F.lit(x) for pair in most.items() for x in pair]), F.col("lang"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
@@ -102,7 +102,7 @@ def fit_languages(labelled: DataFrame, max_texts: int = 20_000) -> LanguageModel
             bins = np.flatnonzero(counts)
             yield pd.DataFrame({"lang": lang, "bin": bins, "n": counts[bins]})
 
-    counted = (labelled.where(drawn).mapInPandas(count, "lang string, bin int, n double")
+    counted = (labelled.where(drawn).drop("draw").mapInPandas(count, "lang string, bin int, n double")
                .groupBy("lang", "bin").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counted["lang"].unique())
     table = np.full((len(languages), BINS), 0.05)

@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,10 @@ from eventflow.llm.common import BLANKS, ascii_lower, materialise
 SLOTS = 4
 KICKS = 500
 KEYS_PER_SHARD = 250_000
-#: Filters up to this size in all are sent to every task; beyond it all lines are joined.
+#: Filters up to this size in all are sent to every task; beyond it every line is sent to its filter.
 BROADCAST_BYTES = 64 << 20
+#: Tasks that share the lines of one filter, each with a copy of it, so that a very common line is spread.
+COPIES = 16
 
 
 class CuckooFilter:
@@ -205,10 +208,10 @@ def delete_documents(index: LineIndex, ids: DataFrame) -> LineIndex:
 
 
 def _passes_filters(keys: DataFrame, index: LineIndex) -> DataFrame:
-    """Keys that a filter holds; all keys if the filters are too large to send to every task."""
+    """Keys that a filter holds."""
     size = index.filters.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     if size > BROADCAST_BYTES:
-        return keys
+        return _pass_own_filter(keys, index)
     held: dict[int, list[bytes]] = {}
     for row in index.filters.orderBy("shard", "part").toLocalIterator():
         held.setdefault(row["shard"], []).append(bytes(row["data"]))
@@ -228,6 +231,40 @@ def _passes_filters(keys: DataFrame, index: LineIndex) -> DataFrame:
     return keys.where(may_repeat("key", _shard(index.shards)))
 
 
+def _pass_own_filter(keys: DataFrame, index: LineIndex) -> DataFrame:
+    """Keys that a filter holds, with every task reading one filter at a time and the keys of its shard after it."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, parts, complete = None, [], False
+        for batch in batches:
+            shards, data = batch["shard"].to_numpy(), batch["data"]
+            found = np.zeros(len(batch), dtype=bool)
+            # Runs of rows of one shard, each either filters or keys.
+            is_key = np.asarray(data.is_null())
+            cuts = np.flatnonzero((np.diff(shards) != 0) | (np.diff(is_key.astype(np.int8)) != 0)) + 1
+            for rows in np.split(np.arange(len(batch)), cuts):
+                if not len(rows):
+                    continue
+                if shards[rows[0]] != shard or (complete and not is_key[rows[0]]):
+                    shard, parts = shards[rows[0]], []
+                complete = is_key[rows[0]]
+                if complete:
+                    halves = _halves(batch["key"].slice(rows[0], len(rows)).to_pylist())
+                    for part in parts:
+                        found[rows] |= part.contains(halves)
+                else:
+                    parts += [CuckooFilter.from_bytes(data[int(i)].as_py()) for i in rows]
+            yield batch.select(columns).filter(pa.array(found))
+
+    columns = keys.columns
+    copy = F.pmod(F.xxhash64("key", "doc_id"), F.lit(COPIES)).alias("copy")
+    filters = index.filters.select("shard", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.lit(COPIES - 1).cast("long"))).alias("copy"), "data")
+    both = keys.select(*keys.columns, _shard(index.shards), copy).unionByName(filters, allowMissingColumns=True)
+    return (both.repartition("shard", "copy").sortWithinPartitions("shard", "copy", F.col("data").isNull())
+            .mapInArrow(check, keys.schema))
+
+
 def _without_lines(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
     """Texts without the lines whose keys are given; null where nothing is to drop."""
     upper = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})

@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import task_count
-
 ROUNDS = 6
+#: Rows are numbered in this many blocks.  Fixed, as row numbers depend on it.
+BLOCKS = 1 << 16
 
 
 def _round_value(half: np.ndarray, key: int, mask: int) -> np.ndarray:
@@ -54,24 +54,20 @@ def permute(numbers: np.ndarray, total: int, seed: int, inverse: bool = False) -
     return out.astype(np.int64)
 
 
-def number_rows(df: DataFrame, keys: list[str], name: str, blocks: int | None = None
-                ) -> tuple[DataFrame, int]:
+def number_rows(df: DataFrame, keys: list[str], name: str) -> tuple[DataFrame, int]:
     """Add ``name``, a number 0..n-1 in an order that depends on the key values only.
 
     Rows are dealt to blocks by a hash of their keys and numbered within each block; only the
     row count of each block reaches the driver.  Rows equal in all keys are interchangeable.
     Returns the numbered rows and n.
     """
-    blocks = blocks or 16 * task_count(df.sparkSession)
     dealt = df.withColumn("__hash", F.xxhash64(*keys))
-    dealt = dealt.withColumn("__block", F.pmod("__hash", F.lit(blocks)).cast("int"))
-    sizes = dict(dealt.groupBy("__block").count().collect())
-    before, total = [], 0
-    for block in range(blocks):
-        before.append(total)
-        total += sizes.get(block, 0)
+    dealt = dealt.withColumn("__block", F.pmod("__hash", F.lit(BLOCKS)).cast("int"))
+    sizes = dealt.groupBy("__block").count().toPandas().sort_values("__block")
+    total = int(sizes["count"].sum())
     starts = df.sparkSession.createDataFrame(
-        pd.DataFrame({"__block": np.arange(blocks, dtype=np.int32), "__start": before}))
+        pd.DataFrame({"__block": sizes["__block"], "__start": sizes["count"].cumsum() - sizes["count"]}),
+        "__block int, __start long")
     order = Window.partitionBy("__block").orderBy("__hash", *keys)
     numbered = (dealt.withColumn("__place", F.row_number().over(order))
                 .join(F.broadcast(starts), "__block")

@@ -87,8 +87,12 @@ class Matcher:
                 spared.append((start, end))
             else:
                 words[start] = max(weight, words.get(start, 0.0))
-        for a, b in spared:
-            for start in [x for x in words if a <= x < b]:
+        spared.sort(reverse=True)
+        reach = -1
+        for start in sorted(words) if spared else ():
+            while spared and spared[-1][0] <= start:
+                reach = max(reach, spared.pop()[1])
+            if start < reach:
                 del words[start]
         return words
 

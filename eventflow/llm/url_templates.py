@@ -138,13 +138,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], reject: float
     """Add host, path, rule, verdict (allow or block), template and purity to rows with a ``url``.
 
     The longest rule that fits decides.  The urls that rules decide also label the template tree,
-    which judges all others: a template with a purity of ``reject`` or more is blocked.  A url that
+    which judges all others: a template with a purity above ``reject`` is blocked, so one without
+    any evidence is allowed.  A url that
     is null or has no ``://`` has an empty host and path.  Columns of the result names are replaced.
     """
     pages = pages.drop("host", "path", "rule", "verdict", "bad")
     parsed = pages.withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
     ruled = parsed.withColumn("__rule", matched_rule(F.col("host"), F.col("path"), rules))
     judged = judge_templates(ruled.withColumn("bad", F.col("__rule.verdict") == "block"))
-    learned = F.when(F.col("purity") >= reject, "block").otherwise("allow")
+    learned = F.when(F.col("purity") > reject, "block").otherwise("allow")
     return (judged.withColumn("rule", F.col("__rule.rule"))
             .withColumn("verdict", F.coalesce("__rule.verdict", learned)).drop("__rule", "bad"))

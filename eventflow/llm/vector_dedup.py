@@ -156,8 +156,9 @@ def _forest_links(classes: DataFrame, total: int, least: float, trees: int, max_
             ends = np.cumsum(np.bincount(row, minlength=len(batch)))[:-1]
             yield batch.assign(leaves=np.split(leaf[order], ends))
 
+    label, vector = (classes.schema[name].dataType.simpleString() for name in ("label", "vector"))
     placed = materialise(classes.select("id", "label", "copies", "vector").mapInPandas(
-        place, "id string, label int, copies long, vector array<float>, leaves array<int>"))
+        place, f"id string, label {label}, copies long, vector {vector}, leaves array<int>"))
     one = placed.withColumn("leaf", F.explode("leaves"))
     blocks = one.groupBy("label", "leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
     # A row meets every block of its leaf once; a task compares two blocks, or one with itself.

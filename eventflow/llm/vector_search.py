@@ -120,6 +120,7 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, count: int = 10, ratio:
     """
     vectors = rows.select("vec_id", F.col("embedding").alias("vector")).where(
         F.col("vec_id").isNotNull() & is_usable(F.col("vector")))
+    kind = vectors.schema["vector"].dataType.simpleString()
     size = usual_size(vectors, "vector")
     vectors = vectors.where(F.size("vector") == size)
     total = vectors.count()
@@ -142,7 +143,7 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, count: int = 10, ratio:
             row, place = np.nonzero((near <= boundary * near[:, :1]) | (np.arange(near.shape[1]) == 0))
             yield batch.iloc[row].assign(list=order[row, place])
 
-    posted = materialise(vectors.mapInPandas(post, "vec_id long, vector array<float>, list int"))
+    posted = materialise(vectors.mapInPandas(post, f"vec_id long, vector {kind}, list int"))
     blocks = {k: 1 + n // LIST_ROWS for k, n in posted.groupBy("list").count().collect()}
     # An id counts once in a list, but may lie in many lists if its rows differ.
     listed = materialise(posted.select("list", "vec_id").distinct())
@@ -177,7 +178,7 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, count: int = 10, ratio:
             yield batch.iloc[query].assign(list=node)
 
     spread = F.element_at(F.create_map(*[F.lit(int(x)) for k, n in blocks.items() for x in (k, n)]), F.col("list"))
-    probes = materialise(distinct.mapInPandas(choose, "query long, vector array<float>, list int"))
+    probes = materialise(distinct.mapInPandas(choose, f"query long, vector {kind}, list int"))
     most = {k: 1 + n // QUERY_ROWS for k, n in probes.groupBy("list").count().collect()}
     widths = F.element_at(F.create_map(*[F.lit(int(x)) for k in blocks for x in (k, most.get(k, 1))]), F.col("list"))
     left = (probes.where(spread.isNotNull())

@@ -32,6 +32,12 @@ def test_shards_are_even_and_reproducible(spark):
     assert sorted(map(len, slots.values())) == [12] * 4 + [13] * 4
     assert all(sorted(v) == list(range(len(v))) for v in slots.values())
     assert got == placed(docs.repartition(7))
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", 3)
+        assert got == placed(docs)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
     assert placed(docs.limit(0)) == []
 
 
@@ -167,6 +173,11 @@ def test_urls_are_parsed_and_ruled(spark):
     assert url_templates.judge_urls(df.limit(0), rules).count() == 0
 
 
+def test_urls_without_any_evidence_are_allowed(spark):
+    pages = spark.createDataFrame([(i, f"http://host{i % 3}.net/a/{i}") for i in range(9)], "page_id long, url string")
+    assert {r["verdict"] for r in url_templates.judge_urls(pages, [("block", "example.org/x")]).collect()} == {"allow"}
+
+
 def test_templates_generalise_and_learn(spark):
     # Invented urls: /spam/<name> is labelled bad, /news/<number> good; a few of each are unlabelled.
     rows = [("h.test", f"/spam/item{chr(97 + i % 26)}{chr(97 + i // 26)}", True if i < 90 else None) for i in range(100)]

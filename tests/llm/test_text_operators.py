@@ -1,6 +1,7 @@
 """Toxicity, language, line and SimHash operators on small invented texts with odd rows."""
 
 import random
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -40,6 +41,14 @@ def test_score_is_normalised_by_length_and_spares_phrases():
     assert matcher.score("clowns") == matcher.score("") == matcher.score(None) == 0
 
 
+def test_long_texts_with_many_exceptions_score_in_seconds():
+    matcher = toxicity.Matcher(toxicity.Lexicon({" clown ": 5.0}, ["clown fish"]))
+    start = time.monotonic()
+    assert matcher.score("clown fish " * 250_000 + "and one more clown") > 0
+    assert matcher.score("clown fish " * 250_000) == 0
+    assert time.monotonic() - start < 20
+
+
 def test_lexicon_is_learned_from_labels(spark):
     # Made-up words; half of the texts hold one of two marked words and are labelled toxic.
     draw = random.Random(1)
@@ -79,6 +88,14 @@ def test_mixture_of_languages(spark):
     assert nothing.mixture(one)[0] == []
 
 
+def test_language_with_one_repeated_text_is_learned(spark):
+    rows = [(i, "the same few words again", "en") for i in range(200)] + [(i, "immer derselbe Satz", "de") for i in range(200)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for docs in (texts, texts.drop("doc_id")):
+        model = language.fit_languages(docs, max_texts=5)
+        assert model.mixture("few words")[0] == ["en"] and model.mixture("derselbe Satz")[0] == ["de"]
+
+
 # ---- repeated lines ------------------------------------------------------------------------
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -121,6 +138,21 @@ def test_repeated_lines_match_brute_force(spark):
     assert line_dedup.drop_repeated_lines(none, line_dedup.build_index(none)).count() == 0
 
 
+def test_large_filters_are_read_by_shard(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(line_dedup, "KEYS_PER_SHARD", 7)
+    rows = line_rows() + [(i, f"Yet another line that {i % 40} documents have in common\nThe only document with line number {i}")
+                          for i in range(100, 260)]
+    docs = docs_of(spark, rows)
+    index = line_dedup.build_index(docs)
+    assert index.shards > 3
+    keys = line_dedup.line_keys(docs, 20)
+    passed = {bytes(r["key"]) for r in line_dedup._passes_filters(keys, index).collect()}
+    repeated = {bytes(r["key"]) for r in index.repeated.collect()}
+    assert repeated <= passed and len(passed) < keys.select("key").distinct().count()
+    assert result_of(line_dedup.drop_repeated_lines(docs, index)) == lines_by_hand(rows)
+
+
 def test_documents_can_be_added_and_removed(spark):
     rows = line_rows()
     docs = docs_of(spark, rows)
