@@ -19,7 +19,7 @@ from eventflow.operators.joins import broadcast_if_bounded
 from eventflow.operators.udf import Accumulator, aggregate_with, apply_per_window
 from eventflow.operators.windows import tumbling_start
 from eventflow.plans.events import ORDER_TIMEOUT_SQL
-from eventflow.plans.traffic import STATIC_CITY_LOOKUP_SQL, first_city_file, static_city_lookup
+from eventflow.plans.traffic import STATIC_CITY_LOOKUP_SQL, first_city_file
 from eventflow.plans.words import TOKENIZE_LINES_SQL
 from eventflow.session import scratch_path, table_path
 from eventflow.sources.tables import read_table
@@ -216,10 +216,6 @@ def custom_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- map with resource
-# Largest city file, in bytes of text, that every task may load.
-RESOURCE_BYTES = 64_000_000
-
-
 def _city_file_resource(path: str):
     def open_resource() -> dict:
         import pyarrow.parquet as pq
@@ -252,13 +248,10 @@ def map_with_resource(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Columns ``pass_seq, city_id, city``; the same result as the static lookup,
     computed the way a per-task cached file is used.  Tasks open a copy of the first
-    load only; one above ``RESOURCE_BYTES`` is joined instead.
+    load only and need the memory to hold it; for a dimension too large for that, use the static lookup.
     """
-    first = first_city_file(spark, base_dir).select("line_no", "line")
-    if (first.agg(F.sum(F.octet_length("line"))).first()[0] or 0) > RESOURCE_BYTES:
-        return static_city_lookup(spark, base_dir)
     path = scratch_path(spark, "city-file")
-    first.coalesce(1).write.parquet(path)
+    first_city_file(spark, base_dir).select("line_no", "line").coalesce(1).write.parquet(path)
     passes = read_table(spark, base_dir, "car_passes").select("pass_seq", "city_id")
     return udf.map_with_resource(passes, _city_file_resource(path),
                              _attach_city, "pass_seq long, city_id string, city string")
