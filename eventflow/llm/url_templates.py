@@ -21,8 +21,8 @@ from eventflow.llm.common import ascii_lower, materialise
 _HOST = r"(?s)^.*?://([^/?#]*)"
 _PATH = r"(?s)^.*?://[^/?#]*([^?#]*)"
 _VARIABLE = r"[0-9a-fA-F]{8}[0-9a-fA-F-]{8,}|[0-9]+"
-#: Segments of every template; a shorter path has empty ones at its end.
-LEAST_LEVELS = 3
+#: Segments of every template; a shorter path has empty ones at its end, and a longer one keeps the rest as one.
+LEAST_LEVELS, MOST_LEVELS = 3, 12
 
 
 def url_host(url: Column) -> Column:
@@ -106,12 +106,14 @@ def judge_templates(urls: DataFrame, least_children: int = 20, weight: float = 5
     """Add ``template`` and ``purity`` to rows of (host, path, bad).
 
     ``bad`` is true, false or, where unlabelled, null.  The tree follows the segments of the paths
-    as far down as they differ.  ``purity`` is the smoothed share of bad labels (0 to 1); without
+    as far down as they differ; what follows the first segments of a very deep path counts as one.  ``purity`` is the smoothed share of bad labels (0 to 1); without
     any label it is 0.5.  Columns of the two result names are replaced; others pass through.
     """
     segments = F.split(F.coalesce("path", F.lit("")), "/")
     shape = F.transform(F.slice(segments, F.lit(2), F.size(segments)), lambda x: F.regexp_replace(x, _VARIABLE, "*"))
     shape = F.concat(shape, F.array_repeat(F.lit(""), F.lit(LEAST_LEVELS + 1) - F.size(segments)))
+    rest = F.array_join(F.slice(shape, F.lit(MOST_LEVELS), F.size(shape)), "/")
+    shape = F.when(F.size(shape) > MOST_LEVELS, F.concat(F.slice(shape, 1, MOST_LEVELS - 1), F.array(rest))).otherwise(shape)
     urls = urls.drop("template", "purity").withColumn("__shape", shape)
     shapes = materialise(urls.groupBy("host", "__shape").agg(
         F.count(F.lit(1)).alias("pages"), F.count("bad").alias("labelled"),

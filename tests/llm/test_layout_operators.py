@@ -2,6 +2,7 @@
 
 import os
 import struct
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -188,6 +189,13 @@ def test_templates_generalise_and_learn(spark):
     assert all((r["purity"] > 0.8) if "spam" in r["path"] else (r["purity"] < 0.2) for r in got)
 
 
+def test_paths_that_branch_at_every_level_take_few_steps(spark):
+    rows = [("h.test", "/a" * depth + "/b" * (500 - depth), None) for depth in range(0, 500, 10)]
+    start = time.monotonic()
+    got = url_templates.judge_templates(spark.createDataFrame(rows, "host string, path string, bad boolean")).collect()
+    assert len(got) == len(rows) and time.monotonic() - start < 120
+
+
 def test_templates_tell_deep_branches_apart(spark):
     # Invented urls: they differ from the fifth segment on; one has very many segments.
     rows = [("h.test", f"/a/b/c/d/{kind}/{i}", kind == "spam" if i < 50 else None) for kind in ("spam", "news") for i in range(60)]
