@@ -1,8 +1,8 @@
 """Every named job and, where one exists, the DuckDB SQL stating its result.
 
 ``JOBS`` maps a job name to its function of ``(spark, base_dir)``; the command
-line runner and the tests use it.  ``REFERENCE_SQL`` holds SQL over views named
-after the tables, used by the tests to check a job's rows.
+line runner and the tests use it.  ``REFERENCE_SQL`` holds the constants ``<JOB>_SQL`` that stand
+beside the jobs: SQL over views named after the tables, used by the tests to check a job's rows.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from eventflow.plans import (
     extensions,
     journeys,
     layout,
+    live,
+    reports,
     streams,
     tables,
     timed,
@@ -19,162 +21,53 @@ from eventflow.plans import (
     words,
 )
 
-JOBS = {
-    "tokenize_lines": words.tokenize_lines,
-    "batch_word_count": words.batch_word_count,
-    "running_word_count": words.running_word_count,
-    "word_count_changelog": words.word_count_changelog,
-    "count_window_tumble": words.count_window_tumble,
-    "count_window_slide": words.count_window_slide,
-    "count_window_all": words.count_window_all,
-    "union_word_pairs": words.union_word_pairs,
-    "connect_word_counts": words.connect_word_counts,
-    "parse_timed_lines": timed.parse_timed_lines,
-    "dead_letter_timed_lines": timed.dead_letter_timed_lines,
-    "event_time_word_window": timed.event_time_word_window,
-    "bounded_watermark_word_window": timed.bounded_watermark_word_window,
-    "punctuated_watermark_word_window": timed.punctuated_watermark_word_window,
-    "allowed_lateness_firings": timed.allowed_lateness_firings,
-    "late_row_side_output": timed.late_row_side_output,
-    "processing_time_word_window": timed.processing_time_word_window,
-    "session_all_lines": timed.session_all_lines,
-    "city_speeding_counts": traffic.city_speeding_counts,
-    "static_city_lookup": traffic.static_city_lookup,
-    "refreshing_city_lookup": traffic.refreshing_city_lookup,
-    "broadcast_city_lookup": traffic.broadcast_city_lookup,
-    "monitor_flow_window": traffic.monitor_flow_window,
-    "late_pass_routing": traffic.late_pass_routing,
-    "traffic_topic_parse": traffic.traffic_topic_parse,
-    "traffic_feed_etl": traffic.traffic_feed_etl,
-    "car_trajectory": traffic.car_trajectory,
-    "car_trajectory_updates": traffic.car_trajectory_updates,
-    "car_trips": traffic.car_trips,
-    "speed_alert": traffic.speed_alert,
-    "speed_jump": traffic.speed_jump,
-    "running_max_speed": traffic.running_max_speed,
-    "running_speed_total": traffic.running_speed_total,
-    "window_speed_extremes": traffic.window_speed_extremes,
-    "window_speed_sorted": traffic.window_speed_sorted,
-    "iterate_until_even": traffic.iterate_until_even,
-    "checkpoint_transitions": traffic.checkpoint_transitions,
-    "monitor_top_speeds": traffic.monitor_top_speeds,
-    "repeat_speeders": traffic.repeat_speeders,
-    "order_timeout": events.order_timeout,
-    "failed_login_detection": events.failed_login_detection,
-    "login_success_window": events.login_success_window,
-    "login_sql_window": events.login_sql_window,
-    "score_csv_table": tables.score_csv_table,
-    "score_sql_select": tables.score_sql_select,
-    "score_stream_table": tables.score_stream_table,
-    "side_output_parity": tables.side_output_parity,
-    "suffix_and_exclude": tables.suffix_and_exclude,
-    "partition_by_key": layout.partition_by_key,
-    "partition_random": layout.partition_random,
-    "partition_balanced": layout.partition_balanced,
-    "partition_custom": layout.partition_custom,
-    "split_shards": layout.split_shards,
-    "replicate_shards": layout.replicate_shards,
-    "write_text_tuples": layout.write_text_tuples,
-    "folder_watch_word_count": streams.folder_watch_word_count,
-    "resumable_word_count": streams.resumable_word_count,
-    "word_count_upsert_table": streams.word_count_upsert_table,
-    "word_count_hash_store": streams.word_count_hash_store,
-    "word_count_key_store": streams.word_count_key_store,
-    "word_count_topic_records": streams.word_count_topic_records,
-    "word_count_bucketed_files": streams.word_count_bucketed_files,
-    "inline_table": extensions.inline_table,
-    "scalar_functions": extensions.scalar_functions,
-    "custom_aggregate": extensions.custom_aggregate,
-    "custom_source": extensions.custom_source,
-    "map_with_resource": extensions.map_with_resource,
-    "window_apply": extensions.window_apply,
-    "keyed_process": extensions.keyed_process,
-    "cloned_plates": journeys.cloned_plates,
-    "monitor_pair_travel_time": journeys.monitor_pair_travel_time,
-    "speeding_bursts": journeys.speeding_bursts,
-    "order_payment_latency": journeys.order_payment_latency,
-    "convoy_pairs": journeys.convoy_pairs,
-    "checkpoint_outages": journeys.checkpoint_outages,
-    "account_takeover": events.account_takeover,
-    "table_function": extensions.table_function,
+_NAMES = {
+    events: """
+        order_timeout failed_login_detection login_success_window login_sql_window account_takeover
+    """,
+    extensions: """
+        inline_table scalar_functions custom_aggregate custom_source map_with_resource window_apply
+        keyed_process table_function
+    """,
+    journeys: """
+        cloned_plates monitor_pair_travel_time speeding_bursts order_payment_latency convoy_pairs
+        checkpoint_outages
+    """,
+    layout: """
+        partition_by_key partition_random partition_balanced partition_custom split_shards replicate_shards
+        write_text_tuples
+    """,
+    live: """
+        live_running_speeds live_traffic_archive vehicle_last_seen order_status_counts
+    """,
+    reports: """
+        congestion_ranking camera_quality_report city_day_revisions account_lockouts
+    """,
+    streams: """
+        folder_watch_word_count resumable_word_count word_count_upsert_table word_count_hash_store
+        word_count_key_store word_count_topic_records word_count_bucketed_files
+    """,
+    tables: """
+        score_csv_table score_sql_select score_stream_table side_output_parity suffix_and_exclude
+    """,
+    timed: """
+        parse_timed_lines dead_letter_timed_lines event_time_word_window bounded_watermark_word_window
+        punctuated_watermark_word_window allowed_lateness_firings late_row_side_output
+        processing_time_word_window session_all_lines
+    """,
+    traffic: """
+        city_speeding_counts static_city_lookup refreshing_city_lookup broadcast_city_lookup
+        monitor_flow_window late_pass_routing traffic_topic_parse traffic_feed_etl car_trajectory
+        car_trajectory_updates car_trips speed_alert speed_jump running_max_speed running_speed_total
+        window_speed_extremes window_speed_sorted iterate_until_even checkpoint_transitions
+        monitor_top_speeds repeat_speeders
+    """,
+    words: """
+        tokenize_lines batch_word_count running_word_count word_count_changelog count_window_tumble
+        count_window_slide count_window_all union_word_pairs connect_word_counts
+    """,
 }
 
-REFERENCE_SQL = {
-    "tokenize_lines": words.TOKENIZE_LINES_SQL,
-    "batch_word_count": words.BATCH_WORD_COUNT_SQL,
-    "running_word_count": words.RUNNING_WORD_COUNT_SQL,
-    "word_count_changelog": words.WORD_COUNT_CHANGELOG_SQL,
-    "count_window_tumble": words.COUNT_WINDOW_TUMBLE_SQL,
-    "count_window_slide": words.COUNT_WINDOW_SLIDE_SQL,
-    "count_window_all": words.COUNT_WINDOW_ALL_SQL,
-    "union_word_pairs": words.UNION_WORD_PAIRS_SQL,
-    "connect_word_counts": words.CONNECT_WORD_COUNTS_SQL,
-    "parse_timed_lines": timed.PARSE_TIMED_LINES_SQL,
-    "dead_letter_timed_lines": timed.DEAD_LETTER_TIMED_LINES_SQL,
-    "event_time_word_window": timed.EVENT_TIME_WORD_WINDOW_SQL,
-    "bounded_watermark_word_window": timed.BOUNDED_WATERMARK_WORD_WINDOW_SQL,
-    "punctuated_watermark_word_window": timed.PUNCTUATED_WATERMARK_WORD_WINDOW_SQL,
-    "allowed_lateness_firings": timed.ALLOWED_LATENESS_FIRINGS_SQL,
-    "late_row_side_output": timed.LATE_ROW_SIDE_OUTPUT_SQL,
-    "processing_time_word_window": timed.PROCESSING_TIME_WORD_WINDOW_SQL,
-    "session_all_lines": timed.SESSION_ALL_LINES_SQL,
-    "city_speeding_counts": traffic.CITY_SPEEDING_COUNTS_SQL,
-    "static_city_lookup": traffic.STATIC_CITY_LOOKUP_SQL,
-    "refreshing_city_lookup": traffic.REFRESHING_CITY_LOOKUP_SQL,
-    "broadcast_city_lookup": traffic.BROADCAST_CITY_LOOKUP_SQL,
-    "monitor_flow_window": traffic.MONITOR_FLOW_WINDOW_SQL,
-    "late_pass_routing": traffic.LATE_PASS_ROUTING_SQL,
-    "traffic_topic_parse": traffic.TRAFFIC_TOPIC_PARSE_SQL,
-    "traffic_feed_etl": traffic.TRAFFIC_FEED_ETL_SQL,
-    "car_trajectory": traffic.CAR_TRAJECTORY_SQL,
-    "car_trajectory_updates": traffic.CAR_TRAJECTORY_UPDATES_SQL,
-    "car_trips": traffic.CAR_TRIPS_SQL,
-    "speed_alert": traffic.SPEED_ALERT_SQL,
-    "speed_jump": traffic.SPEED_JUMP_SQL,
-    "running_max_speed": traffic.RUNNING_MAX_SPEED_SQL,
-    "running_speed_total": traffic.RUNNING_SPEED_TOTAL_SQL,
-    "window_speed_extremes": traffic.WINDOW_SPEED_EXTREMES_SQL,
-    "window_speed_sorted": traffic.WINDOW_SPEED_SORTED_SQL,
-    "iterate_until_even": traffic.ITERATE_UNTIL_EVEN_SQL,
-    "checkpoint_transitions": traffic.CHECKPOINT_TRANSITIONS_SQL,
-    "monitor_top_speeds": traffic.MONITOR_TOP_SPEEDS_SQL,
-    "repeat_speeders": traffic.REPEAT_SPEEDERS_SQL,
-    "order_timeout": events.ORDER_TIMEOUT_SQL,
-    "failed_login_detection": events.FAILED_LOGIN_DETECTION_SQL,
-    "login_success_window": events.LOGIN_SUCCESS_WINDOW_SQL,
-    "login_sql_window": events.LOGIN_SQL_WINDOW_SQL,
-    "score_csv_table": tables.SCORE_CSV_TABLE_SQL,
-    "score_sql_select": tables.SCORE_SQL_SELECT_SQL,
-    "score_stream_table": tables.SCORE_STREAM_TABLE_SQL,
-    "side_output_parity": tables.SIDE_OUTPUT_PARITY_SQL,
-    "suffix_and_exclude": tables.SUFFIX_AND_EXCLUDE_SQL,
-    "partition_custom": layout.PARTITION_CUSTOM_SQL,
-    "split_shards": layout.SPLIT_SHARDS_SQL,
-    "replicate_shards": layout.REPLICATE_SHARDS_SQL,
-    "write_text_tuples": layout.WRITE_TEXT_TUPLES_SQL,
-    "folder_watch_word_count": streams.FOLDER_WATCH_WORD_COUNT_SQL,
-    "resumable_word_count": streams.RESUMABLE_WORD_COUNT_SQL,
-    "word_count_upsert_table": streams.WORD_COUNT_UPSERT_TABLE_SQL,
-    "word_count_hash_store": streams.WORD_COUNT_HASH_STORE_SQL,
-    "word_count_key_store": streams.WORD_COUNT_KEY_STORE_SQL,
-    "word_count_topic_records": streams.WORD_COUNT_TOPIC_RECORDS_SQL,
-    "inline_table": extensions.INLINE_TABLE_SQL,
-    "scalar_functions": extensions.SCALAR_FUNCTIONS_SQL,
-    "custom_aggregate": extensions.CUSTOM_AGGREGATE_SQL,
-    "custom_source": extensions.CUSTOM_SOURCE_SQL,
-    "map_with_resource": extensions.MAP_WITH_RESOURCE_SQL,
-    "window_apply": extensions.WINDOW_APPLY_SQL,
-    "keyed_process": extensions.KEYED_PROCESS_SQL,
-    "cloned_plates": journeys.CLONED_PLATES_SQL,
-    "monitor_pair_travel_time": journeys.MONITOR_PAIR_TRAVEL_TIME_SQL,
-    "speeding_bursts": journeys.SPEEDING_BURSTS_SQL,
-    "order_payment_latency": journeys.ORDER_PAYMENT_LATENCY_SQL,
-    "convoy_pairs": journeys.CONVOY_PAIRS_SQL,
-    "checkpoint_outages": journeys.CHECKPOINT_OUTAGES_SQL,
-    "account_takeover": events.ACCOUNT_TAKEOVER_SQL,
-    "table_function": extensions.TABLE_FUNCTION_SQL,
-}
-
-# Jobs that run a streaming query to completion or write files before returning.
-STREAMING_JOBS = {"folder_watch_word_count", "resumable_word_count", "word_count_upsert_table",
-                  "word_count_hash_store", "word_count_key_store", "keyed_process"}
+JOBS = {name: getattr(module, name) for module, names in _NAMES.items() for name in names.split()}
+REFERENCE_SQL = {name: getattr(module, f"{name.upper()}_SQL") for module, names in _NAMES.items()
+                 for name in names.split() if hasattr(module, f"{name.upper()}_SQL")}

@@ -17,6 +17,9 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     several splits.  Lines are numbered from their place in the split and the sizes of the splits before.
     """
     text = spark.read.text(folder, lineSep="\n")
+    if "file_name" in text.columns:
+        # Names that look like numbers would lose their leading zeros.
+        text = spark.read.schema("value string, file_name string").text(folder, lineSep="\n")
     name = F.col("file_name") if "file_name" in text.columns else F.col("_metadata.file_name")
     lines = text.select(name.cast("string").alias("file_name"), F.col("value").alias("line"),
                         F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"),

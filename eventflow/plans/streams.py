@@ -11,14 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.functions.text import tuple_text
 from eventflow.operators.words import count_words, expand_counts
 from eventflow.plans.words import BATCH_WORD_COUNT_SQL, TOKENS_SQL, text_tokens
 from eventflow.session import scratch_path
-from eventflow.sources.files import watch_table_files
+from eventflow.sources.files import watch_parquet_folder, watch_table_files
+from eventflow.streaming.running import write_batches
 from eventflow.streaming.sinks import UpsertLog
-from eventflow.streaming.word_count import start_word_totals
+from eventflow.streaming.word_count import start_bucketed_text_sink, start_running_counts, start_word_totals
 
 WORD_COUNT_HASH = "wordCount"
 WORD_COUNT_TOPIC = "wc"
@@ -124,19 +126,33 @@ def word_count_topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.encode(F.col("cnt").cast("string"), "UTF-8").alias("value"))
 
 
+def start_count_files(lines: DataFrame, root: str, available_now: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
+    """Write every running count of a line stream (line_no, line) as ``(word,count)`` below ``<root>/files``.
 
-def word_count_bucketed_files(spark: SparkSession, base_dir: str,
-                              out_path: str | None = None) -> DataFrame:
-    """Write every running count as ``(word,count)`` into hourly bucket folders, then read them.
+    One query numbers the occurrences of each word, batch by batch; a second one writes them as text into
+    folders per hour of writing.  Its files become final when its progress is saved, so a restart leaves
+    no repeated and no partial file.
+    """
+    spark = lines.sparkSession
+    state = UpsertLog(f"{root}/state", ["word"], ["cnt"])
+    counts = start_running_counts(lines, write_batches(f"{root}/counts"), state, f"{root}/count-progress", ["line_no"],
+                                  available_now=available_now)
+    if available_now:
+        counts.awaitTermination()
+    # The second query needs the folder to be there.
+    spark.range(0).selectExpr("'' AS word", "id AS cnt").write.mode("append").parquet(f"{root}/counts/batch_id=-1")
+    counted = watch_parquet_folder(spark, f"{root}/counts", "word string, cnt long")
+    return counts, start_bucketed_text_sink(counted.select(tuple_text("word", "cnt").alias("line")), f"{root}/files",
+                                            f"{root}/file-progress", available_now=available_now)
+
+
+def word_count_bucketed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every running count as a line ``(word,count)`` of the hourly files that the stream writes.
 
     Columns ``bucket, line``; the bucket is the hour of writing ``yyyy-MM-dd--HH``.
-    Streams use :func:`eventflow.streaming.word_count.start_bucketed_text_sink`.
     """
-    values = running_count_values(spark, base_dir)
-    path = out_path or scratch_path(spark, "bucketed-files")
-    (values.select(F.date_format(F.current_timestamp(), "yyyy-MM-dd--HH").alias("bucket"),
-                   tuple_text("word", "cnt").alias("value"))
-     .write.partitionBy("bucket").text(path))
-    back = spark.read.text(path, lineSep="\n")
-    return back.select(F.col("bucket").cast("string").alias("bucket"),
-                       F.col("value").alias("line"))
+    root = scratch_path(spark, "bucketed-files")
+    _, files = start_count_files(watch_table_files(spark, base_dir, "text_lines"), root, available_now=True)
+    files.awaitTermination()
+    return spark.read.schema("value string, bucket string").text(f"{root}/files", lineSep="\n").select(
+        "bucket", F.col("value").alias("line"))

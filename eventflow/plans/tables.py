@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.text import split_dropping_trailing, strict_double, strict_int
 from eventflow.operators.routing import with_route
+from eventflow.session import scratch_path
+from eventflow.sources.files import watch_table_files
 from eventflow.sources.tables import read_table
 
 # Score table parsed from its lines.
@@ -94,8 +96,12 @@ def score_fields(lines: DataFrame) -> DataFrame:
 
 
 def score_stream_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score lines turned into a table with fields ``p_id, p_name, p_score``."""
-    return score_fields(read_table(spark, base_dir, "score_lines"))
+    """A stream of score lines turned into a table with fields ``p_id, p_name, p_score``."""
+    root = scratch_path(spark, "score-table")
+    fields = score_fields(watch_table_files(spark, base_dir, "score_lines"))
+    (fields.writeStream.format("parquet").option("path", f"{root}/scores").option("checkpointLocation", f"{root}/progress")
+     .trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(fields.schema).parquet(f"{root}/scores")
 
 
 # ---------------------------------------------------------------- simple stream maps

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.words import tokenize
 from eventflow.plans import tables
+from eventflow.plans.streams import start_count_files
 from eventflow.sources.files import watch_parquet_folder
 from eventflow.streaming.sinks import UpsertLog
 from eventflow.streaming.word_count import start_running_counts, start_word_totals
@@ -70,6 +71,24 @@ def test_stream_running_counts_continue_across_batches(spark, odd_dir, scratch_d
     assert totals == _batch_counts(spark, odd_dir)
 
 
+def test_count_files_hold_each_line_once_after_restarts(spark, odd_dir, scratch_dir):
+    watched, root = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    files, _ = _split_lines(odd_dir, watched, 3)
+    schema = spark.read.parquet(os.path.join(odd_dir, "text_lines.parquet")).schema
+    for upto in (1, 3):
+        for i, (path, part) in enumerate(files[:upto]):
+            pq.write_table(part, path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        start_count_files(watch_parquet_folder(spark, watched, schema, max_files_per_trigger=1), root,
+                          available_now=True)[1].awaitTermination()
+        if upto == 1:
+            # As after a crash between writing the files and saving the progress.
+            for name in ("0", ".0.crc"):
+                os.remove(f"{root}/file-progress/commits/{name}")
+    lines = sorted(r["value"] for r in spark.read.text(f"{root}/files", lineSep="\n").collect())
+    assert lines == sorted(f"({word},{i})" for word, n in _batch_counts(spark, odd_dir).items() for i in range(1, n + 1))
+
+
 def test_score_stream_equals_batch(spark, odd_dir, scratch_dir):
     watched = os.path.join(scratch_dir, "scores")
     os.makedirs(watched)
