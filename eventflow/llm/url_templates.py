@@ -106,8 +106,8 @@ def judge_templates(urls: DataFrame, least_children: int = 20, weight: float = 5
     """Add ``template`` and ``purity`` to rows of (host, path, bad).
 
     ``bad`` is true, false or, where unlabelled, null.  The tree follows the segments of the paths
-    as far down as they differ; what follows the first segments of a very deep path counts as one.  ``purity`` is the smoothed share of bad labels (0 to 1); without
-    any label it is 0.5.  Columns of the two result names are replaced; others pass through.
+    as far down as they differ; what follows the first segments of a very deep path counts as one.
+    ``purity`` is the smoothed share of bad labels (0 to 1); without any label it is 0.5.  Columns of the two result names are replaced; others pass through.
     """
     segments = F.split(F.coalesce("path", F.lit("")), "/")
     shape = F.transform(F.slice(segments, F.lit(2), F.size(segments)), lambda x: F.regexp_replace(x, _VARIABLE, "*"))
