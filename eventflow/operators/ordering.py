@@ -23,7 +23,7 @@ buckets, and nothing is collected to the driver except the bucket boundaries.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -268,6 +268,27 @@ def carry(df: DataFrame, order_by: Sequence[str], specs: Sequence[Scan], carried
     return found.select(*partition_by, *[_combine(s, F.col(s.name), F.col(f"_from_{s.name}")).alias(s.name) for s in specs])
 
 
+def aggregate_changelog(df: DataFrame, order_by: Sequence[str], specs: Sequence[Scan],
+                        partition_by: Sequence[str] = (), flag_col: str = "is_add",
+                        buckets: int | None = None) -> DataFrame:
+    """Changes of a table that holds running aggregates per key, in the order of ``order_by``.
+
+    A row that changes a key's values gives two lines: one takes back the old values (``flag_col`` false), unless
+    the row is the key's first, and one adds the new ones.  Rows that change nothing give none.  At any point,
+    the lines added and not taken back are the table.  ``specs`` are inclusive forward scans.
+    """
+    names = [s.name for s in specs]
+    before = [replace(s, name=f"_old_{s.name}", inclusive=False) for s in specs]
+    first = Scan("_seen", "sum", F.lit(1).cast("long"), inclusive=False)
+    rows = scan(df, order_by, [*specs, *before, first], partition_by, buckets)
+    new = F.struct(F.lit(True).alias(flag_col), *names)
+    old = F.struct(F.lit(False).alias(flag_col), *[F.col(f"_old_{name}").alias(name) for name in names])
+    is_first = F.coalesce("_seen", F.lit(0)) == 0
+    same = F.struct(*names) == F.struct(*[F.col(f"_old_{name}").alias(name) for name in names])
+    lines = F.when(is_first, F.array(new)).when(~same, F.array(old, new))
+    return rows.select(*df.columns, F.explode(lines).alias("_line")).select(*df.columns, "_line.*")
+
+
 def running_index(df: DataFrame, order_by: Sequence[str], name: str,
                   partition_by: Sequence[str] = (), buckets: int | None = None,
                   weight: Column | None = None, inclusive: bool = True) -> DataFrame:

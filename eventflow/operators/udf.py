@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import pickle
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any, Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -67,19 +69,41 @@ def map_with_resource(df: DataFrame, open_resource: Callable[[], Any],
 @dataclass(frozen=True)
 class Accumulator:
     """A mergeable aggregate: ``create() -> acc``, ``add(acc, row) -> acc``,
-    ``merge(a, b) -> acc`` and ``result(acc) -> tuple`` of output values."""
+    ``merge(a, b) -> acc`` and ``result(acc) -> tuple`` of output values.
+
+    ``add_rows(acc, rows) -> acc`` takes all rows of a key in an Arrow batch at once.  Where it is
+    given, ``add`` is not called, and no Python code runs for each row.
+    """
 
     create: Callable[[], Any]
-    add: Callable[[Any, dict], Any]
+    add: Callable[[Any, dict], Any] | None
     merge: Callable[[Any, Any], Any]
     result: Callable[[Any], tuple]
+    add_rows: Callable[[Any, pa.RecordBatch], Any] | None = None
+
+
+def _rows_per_key(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Each key of a batch with its rows, in their order."""
+    if not batch.num_rows:
+        return
+    codes = np.zeros(batch.num_rows, dtype=np.int64)
+    for key in keys:
+        column = batch.column(key).dictionary_encode("encode")
+        codes = codes * len(column.dictionary) + column.indices.to_numpy()
+        codes = np.unique(codes, return_inverse=True)[1]
+    order = np.argsort(codes, kind="stable")
+    rows = batch.take(pa.array(order))
+    starts = np.flatnonzero(np.diff(codes[order], prepend=-1))
+    for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+        part = rows.slice(start, stop - start)
+        yield tuple(part.column(key)[0].as_py() for key in keys), part
 
 
 def aggregate_with(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
                    acc: Accumulator, result_schema: str | StructType) -> DataFrame:
     """Aggregate groups with a caller-defined accumulator.
 
-    Each partition folds its rows into one accumulator per key (``add``); only
+    Each partition folds its rows into one accumulator per key (``add`` or ``add_rows``); only
     these partial accumulators are shuffled by key and combined (``merge``) before
     ``result`` produces the output columns that follow ``keys``.
     """
@@ -93,6 +117,10 @@ def aggregate_with(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str]
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
         for batch in batches:
+            if acc.add_rows is not None:
+                for k, rows in _rows_per_key(batch, keys):
+                    accs[k] = acc.add_rows(accs[k] if k in accs else acc.create(), rows)
+                continue
             for row in batch.to_pylist():
                 k = tuple(row[c] for c in keys)
                 accs[k] = acc.add(accs[k] if k in accs else acc.create(), row)
@@ -121,14 +149,12 @@ def aggregate_with(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str]
 def reduce_with(df: DataFrame, keys: Sequence[str], value_col: str,
                 fn: Callable[[Any, Any], Any], result_type: str) -> DataFrame:
     """Reduce each group's ``value_col`` with a caller's associative ``fn(a, b)``."""
-    missing = object()
-
-    acc = Accumulator(
-        create=lambda: missing,
-        add=lambda a, row: row[value_col] if a is missing else fn(a, row[value_col]),
-        merge=lambda a, b: b if a is missing else (a if b is missing else fn(a, b)),
-        result=lambda a: (None if a is missing else a,),
-    )
+    # An accumulator is a list with the value so far, or an empty one.
+    def fold(a: list, values: list) -> list:
+        return [reduce(fn, a + values)]
+
+    acc = Accumulator(create=list, add=None, merge=fold, result=lambda a: (a[0],),
+                      add_rows=lambda a, rows: fold(a, rows.column(value_col).to_pylist()))
     return aggregate_with(df, keys, [value_col], acc, f"{value_col} {result_type}")
 
 

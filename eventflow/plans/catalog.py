@@ -39,9 +39,10 @@ _NAMES = {
     """,
     live: """
         live_running_speeds live_traffic_archive vehicle_last_seen order_status_counts
+        live_speeding_notices live_login_sessions live_reading_blocks
     """,
     reports: """
-        congestion_ranking camera_quality_report city_day_revisions account_lockouts
+        congestion_ranking camera_quality_report city_day_revisions account_lockouts checkpoint_speed_records
     """,
     streams: """
         folder_watch_word_count resumable_word_count word_count_upsert_table word_count_hash_store

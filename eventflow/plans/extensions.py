@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,16 +126,9 @@ def scalar_functions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- custom aggregate
-def _speed_of(row) -> int | None:
-    v = row["speed"]
-    if v is None or (isinstance(v, float) and math.isnan(v)):
-        return None
-    return int(v)
-
-
-def _add_speed(acc: tuple, row) -> tuple:
-    v = _speed_of(row)
-    return acc if v is None else (acc[0] + 1, acc[1] + v, acc[2] + v * v)
+def _add_speeds(acc: tuple, rows: pa.RecordBatch) -> tuple:
+    speeds = rows.column("speed").drop_null().to_numpy().astype(object)  # whole numbers of any size
+    return (acc[0] + len(speeds), acc[1] + sum(speeds), acc[2] + sum(speeds * speeds))
 
 
 def _speed_result(acc: tuple) -> tuple:
@@ -148,9 +142,10 @@ def _speed_result(acc: tuple) -> tuple:
 # integer (count, sum, sum of squares); partial accumulators merge by adding.
 SPEED_MOMENTS = Accumulator(
     create=lambda: (0, 0, 0),
-    add=_add_speed,
+    add=None,
     merge=lambda a, b: (a[0] + b[0], a[1] + b[1], a[2] + b[2]),
     result=_speed_result,
+    add_rows=_add_speeds,
 )
 
 CUSTOM_AGGREGATE_SQL = """

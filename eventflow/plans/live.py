@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.functions.text import exact_time_ms
+from eventflow.operators.lookups import DEFAULT_CITY, parse_key_value_lines
 from eventflow.operators.ordering import Scan
 from eventflow.operators.watermark import window_start
-from eventflow.plans.traffic import TIMED_PASSES_SQL, UNREAD_PLATE
+from eventflow.plans.traffic import BROADCAST_CITY_LOOKUP_SQL, SPEEDING_KMH, TIMED_PASSES_SQL, UNREAD_PLATE
 from eventflow.session import scratch_path
 from eventflow.sources.files import watch_table_files
 from eventflow.sources.tables import read_table
-from eventflow.streaming.running import RunningScan, start_steps, write_batches
+from eventflow.streaming.dimensions import VersionedDimension
+from eventflow.streaming.running import RunningBlocks, RunningScan, RunningSessions, start_steps, write_batches
 from eventflow.streaming.sinks import UpsertLog, is_written
 
 HOUR_MS = 3_600_000
@@ -200,3 +202,117 @@ def order_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "status-counts")
     start_status_counts(watch_table_files(spark, base_dir, "order_events"), root, available_now=True).awaitTermination()
     return spark.read.parquet(f"{root}/changes").drop("batch_id")
+
+
+# ---------------------------------------------------------------- speeding notices
+LIVE_SPEEDING_NOTICES_SQL = f"""
+SELECT p.pass_seq, p.monitor_id, p.car_id, p.speed, b.city
+FROM car_passes p JOIN ({BROADCAST_CITY_LOOKUP_SQL}) b USING (pass_seq)
+WHERE p.speed > {SPEEDING_KMH} AND p.car_id <> '{UNREAD_PLATE}'
+"""
+
+
+def start_speeding_notices(passes: DataFrame, messages: DataFrame, root: str, available_now: bool = False
+                           ) -> StreamingQuery:
+    """A notice for each speeding reading, with its city's name of that time, below ``<root>/notices``.
+
+    ``messages`` is the stream of city names, read from its earliest message.  Both streams share one
+    checkpoint, so a micro-batch that runs again has the same readings and the same names.  Columns
+    ``pass_seq, monitor_id, car_id, speed, city``.
+    """
+    names = VersionedDimension(f"{root}/names", "city_id", "city", "feed_ts", "feed_offset")
+    store = write_batches(f"{root}/notices")
+    fast = passes.where((F.col("speed") > SPEEDING_KMH) & (F.col("car_id") != UNREAD_PLATE)).select(
+        F.lit(False).alias("is_name"), "pass_seq", "monitor_id", "car_id", "speed", "city_id", "arrival_ts")
+    updates = parse_key_value_lines(messages, strip_cr=False).select(
+        F.lit(True).alias("is_name"), "city_id", "city", "feed_ts", "feed_offset")
+
+    def notify(batch: DataFrame, batch_id: int) -> None:
+        readings = batch.where("not is_name").drop("city")
+        named = names.attach(readings, batch.where("is_name"), batch_id, "arrival_ts", DEFAULT_CITY)
+        store(named.select("pass_seq", "monitor_id", "car_id", "speed", "city"), batch_id)
+
+    return start_steps(fast.unionByName(updates, allowMissingColumns=True), notify, f"{root}/checkpoint", available_now)
+
+
+def live_speeding_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Speeding notices of the recorded feed, each with the city name that held when the reading came in."""
+    root = scratch_path(spark, "speeding-notices")
+    start_speeding_notices(watch_table_files(spark, base_dir, "car_passes"), watch_table_files(spark, base_dir, "city_feed"),
+                           root, available_now=True).awaitTermination()
+    return spark.read.parquet(f"{root}/notices").drop("batch_id")
+
+
+# ---------------------------------------------------------------- login sessions
+LIVE_LOGIN_SESSIONS_SQL = """
+WITH e AS (SELECT *, coalesce(abs(event_ms - lag(event_ms) OVER w) <= 600000, false) AS goes_on FROM login_events
+           WHERE event_ms IS NOT NULL WINDOW w AS (PARTITION BY user_name ORDER BY event_seq)),
+n AS (SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY user_name ORDER BY event_seq) AS session_no FROM e)
+SELECT user_name, session_no, arg_min(event_ms, event_seq) AS start_ms, arg_max(event_ms, event_seq) + 600000 AS end_ms,
+       count(*) AS attempts, count(*) FILTER (event_type = 'failed') AS failures
+FROM n GROUP BY user_name, session_no
+"""
+
+
+def start_login_sessions(events: DataFrame, root: str, gap_ms: int = 600_000, available_now: bool = False
+                         ) -> tuple[StreamingQuery, RunningSessions]:
+    """Keep a table of each user's login sessions: attempts with pauses of at most ``gap_ms``.
+
+    Returns the query and the sessions; the open ones grow with each micro-batch.
+    """
+    one = F.lit(1).cast("long")
+    sessions = RunningSessions(f"{root}/state", ["event_seq"], "event_ms", gap_ms, {
+        "attempts": one, "failures": F.when(F.col("event_type") == "failed", one).otherwise(0)}, ["user_name"])
+    known = events.where("event_ms is not null").select("event_seq", "user_name", "event_ms", "event_type")
+    return start_steps(known, sessions.apply, f"{root}/checkpoint", available_now), sessions
+
+
+def live_login_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Login sessions per user over the recorded events, to tell bursts of attempts from single ones.
+
+    Columns ``user_name, session_no, start_ms, end_ms, attempts, failures``; a session ends ten minutes
+    after its last attempt.
+    """
+    query, sessions = start_login_sessions(watch_table_files(spark, base_dir, "login_events"),
+                                           scratch_path(spark, "login-sessions"), available_now=True)
+    query.awaitTermination()
+    return login_session_rows(sessions.sessions(spark))
+
+
+def login_session_rows(sessions: DataFrame) -> DataFrame:
+    """The stored sessions with the columns of :func:`live_login_sessions`."""
+    return sessions.select("user_name", "session_no", F.col("session_start").alias("start_ms"),
+                           F.col("session_end").alias("end_ms"), "attempts", "failures")
+
+
+# ---------------------------------------------------------------- blocks of readings
+LIVE_READING_BLOCKS_SQL = f"""
+WITH p AS (SELECT *, (row_number() OVER (ORDER BY pass_seq) - 1) // 100 + 1 AS block_no FROM car_passes)
+SELECT block_no, min(pass_seq) AS first_pass, max(pass_seq) AS last_pass, count(DISTINCT monitor_id) AS checkpoints,
+       count(*) FILTER (car_id = '{UNREAD_PLATE}') AS unread, count(*) FILTER (speed > {SPEEDING_KMH}) AS speeding
+FROM p GROUP BY block_no HAVING count(*) = 100
+"""
+
+
+def start_reading_blocks(passes: DataFrame, root: str, size: int = 100, available_now: bool = False) -> StreamingQuery:
+    """A summary of every ``size`` consecutive readings, below ``<root>/blocks``, once the block is complete.
+
+    Columns ``block_no, first_pass, last_pass, checkpoints, unread, speeding``.
+    """
+    blocks, store = RunningBlocks(f"{root}/state", ["pass_seq"], size), write_batches(f"{root}/blocks")
+
+    def summarise(batch: DataFrame, batch_id: int) -> None:
+        store(blocks.apply(batch, batch_id).groupBy("block_no").agg(
+            F.min("pass_seq").alias("first_pass"), F.max("pass_seq").alias("last_pass"),
+            F.countDistinct("monitor_id").alias("checkpoints"), F.count_if(F.col("car_id") == UNREAD_PLATE).alias("unread"),
+            F.count_if(F.col("speed") > SPEEDING_KMH).alias("speeding")), batch_id)
+
+    return start_steps(passes.select("pass_seq", "monitor_id", "car_id", "speed"), summarise, f"{root}/checkpoint",
+                       available_now)
+
+
+def live_reading_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summaries of every 100 readings of the recorded feed, to see unread plates and speeding at even load."""
+    root = scratch_path(spark, "reading-blocks")
+    start_reading_blocks(watch_table_files(spark, base_dir, "car_passes"), root, available_now=True).awaitTermination()
+    return spark.read.parquet(f"{root}/blocks").drop("batch_id")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.text import exact_time_ms
-from eventflow.operators.ordering import Scan, scan
+from eventflow.operators.ordering import Scan, aggregate_changelog, scan
 from eventflow.operators.windows import tumbling_start
 from eventflow.plans.traffic import SPEEDING_KMH, TIMED_PASSES_SQL, UNREAD_PLATE, timed_passes
 from eventflow.session import checkpoint_root, scratch_path
@@ -208,3 +208,24 @@ def account_lockouts(spark: SparkSession, base_dir: str, within_ms: int = 10_000
         F.count_if(F.col("event_type") == "success").alias("success_blocked"))
     every = marked.where("locks").select("user_name", F.col("lock").alias("locked_ms"))
     return every.join(turned, ["user_name", "locked_ms"], "left").na.fill(0, ["failed_blocked", "success_blocked"])
+
+
+# ---------------------------------------------------------------- speed records
+CHECKPOINT_SPEED_RECORDS_SQL = f"""
+WITH p AS (SELECT pass_seq, monitor_id, car_id, speed, max(speed) OVER (
+                    PARTITION BY monitor_id ORDER BY pass_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS held
+           FROM car_passes WHERE speed IS NOT NULL AND car_id <> '{UNREAD_PLATE}'),
+r AS (SELECT * FROM p WHERE held IS NULL OR speed > held)
+SELECT pass_seq, monitor_id, car_id, false AS is_add, held AS top_speed FROM r WHERE held IS NOT NULL
+UNION ALL SELECT pass_seq, monitor_id, car_id, true, speed FROM r
+"""
+
+
+def checkpoint_speed_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the speed record of each checkpoint changed: the record taken back and the one that replaces it.
+
+    Columns ``pass_seq, monitor_id, car_id, is_add, top_speed``; ``car_id`` is the car that set the new record.
+    """
+    rows = read_table(spark, base_dir, "car_passes").where(F.col("speed").isNotNull() & (F.col("car_id") != UNREAD_PLATE))
+    return aggregate_changelog(rows.select("pass_seq", "monitor_id", "car_id", "speed"), ["pass_seq"],
+                               [Scan("top_speed", "max", F.col("speed"))], ["monitor_id"]).drop("speed")

@@ -28,13 +28,7 @@ from eventflow.operators.lookups import (
 )
 from eventflow.operators.ordering import Scan, gap_sessions, scan
 from eventflow.operators.watermark import TOO_LATE, lateness_status, with_bounded_watermark
-from eventflow.operators.windows import (
-    CHUNK_COL,
-    assign_chunks,
-    rank_in_windows,
-    tumbling_start,
-    windows_in_chunk,
-)
+from eventflow.operators.windows import merge_panes, rank_in_windows, tumbling_start
 from eventflow.sources.tables import read_table
 
 UNREAD_PLATE = "00000000"
@@ -282,34 +276,24 @@ SLIDING_CHUNK_MS = 300_000
 
 
 def window_speed_extremes(spark: SparkSession, base_dir: str, size_ms: int = 1_800_000,
-                          slide_ms: int = 5_000, chunk_ms: int = 1_800_000) -> DataFrame:
+                          slide_ms: int = 5_000) -> DataFrame:
     """Slowest and fastest vehicle of every sliding window over all traffic.
 
     Columns ``window_start_ms, window_end_ms, passes, min_speed, max_speed,
     slowest_car, fastest_car``; ties go to the earliest (slowest) and latest
     (fastest) arrival.  Rows are first reduced to one summary per slide-sized pane
-    (combined map-side), the panes are sent to the time chunks owning their
-    windows, and only the panes are expanded into windows.
+    (combined map-side), and each window joins two running summaries of panes.
     """
     rows = _sliding_input(spark, base_dir)
     key = F.struct("speed", "pass_seq")
-    # A pane is a slide-sized slice; every window is a union of whole panes, so rows
-    # are reduced per pane first (combined map-side, before any shuffle of rows).
-    pane_stats = (rows.withColumn("pane", tumbling_start(F.col("t"), slide_ms))
-                  .groupBy("pane")
-                  .agg(F.count(F.lit(1)).alias("n"),
-                       F.min_by(F.struct(key.alias("k"), F.col("car_id").alias("car")), key)
-                       .alias("lo"),
-                       F.max_by(F.struct(key.alias("k"), F.col("car_id").alias("car")), key)
-                       .alias("hi")))
-    pane_stats = assign_chunks(pane_stats, "pane", size_ms, slide_ms, chunk_ms)
-    windows = windows_in_chunk(pane_stats, "pane", size_ms, slide_ms, chunk_ms)
-    return (windows.groupBy(CHUNK_COL, "window_start_ms")
-            .agg(F.sum("n").alias("passes"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-            .select("window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
-                    "passes", F.col("lo.k.speed").alias("min_speed"),
-                    F.col("hi.k.speed").alias("max_speed"),
-                    F.col("lo.car").alias("slowest_car"), F.col("hi.car").alias("fastest_car")))
+    reading = F.struct(key.alias("k"), F.col("car_id").alias("car"))
+    panes = (rows.groupBy(tumbling_start(F.col("t"), slide_ms).alias("pane"))
+             .agg(F.count(F.lit(1)).alias("n"), F.min_by(reading, key).alias("lo"), F.max_by(reading, key).alias("hi")))
+    windows = merge_panes(panes, "pane", size_ms, slide_ms, {"n": "sum", "lo": "min", "hi": "max"})
+    return windows.select("window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
+                          F.col("n").alias("passes"), F.col("lo.k.speed").alias("min_speed"),
+                          F.col("hi.k.speed").alias("max_speed"),
+                          F.col("lo.car").alias("slowest_car"), F.col("hi.car").alias("fastest_car"))
 
 
 WINDOW_SPEED_SORTED_SQL = f"""

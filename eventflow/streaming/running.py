@@ -8,9 +8,10 @@ A busy key is spread over tasks within a batch, and no state is held in memory b
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.ordering import Scan, carry, scan_on
@@ -42,14 +43,74 @@ class RunningScan:
         return scan_on(batch, self.order_by, self.specs, carried, self.partition_by)
 
 
+class RunningSessions:
+    """Sessions of rows that are at most ``gap`` apart, with totals, kept up over micro-batches.
+
+    A session goes on in the next micro-batch, so its rows are never held back.  Rows follow each other in the
+    order of ``order_by`` per key; ``t_col`` is not null.  ``totals`` are sums over the rows of a session.
+    """
+
+    def __init__(self, path: str, order_by: Sequence[str], t_col: str, gap: int, totals: Mapping[str, Column],
+                 partition_by: Sequence[str] = ()):
+        self.order_by, self.t_col, self.gap = list(order_by), t_col, gap
+        self.keys, self.totals = list(partition_by), list(totals)
+        t = F.col(t_col)
+        self.sums = RunningScan(f"{path}/sums", order_by, [
+            Scan("_last", "nearest", t, inclusive=False),
+            *[Scan(f"_{name}", "sum", value) for name, value in totals.items()]], partition_by)
+        self.starts = RunningScan(f"{path}/starts", order_by, [
+            Scan("session_no", "sum", F.col("_starts").cast("long")),
+            Scan("session_start", "nearest", F.when(F.col("_starts"), t)),
+            *[Scan(f"_{name}_before", "nearest", F.when(F.col("_starts"), F.col(f"_{name}") - value))
+              for name, value in totals.items()]], partition_by)
+        self.log = UpsertLog(f"{path}/sessions", [*partition_by, "session_no"], ["session_start", "session_end", *totals])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch with ``session_no`` (from 1 per key); :meth:`sessions` has changed when this returns."""
+        t, order = F.col(self.t_col), F.struct(*self.order_by)
+        summed = self.sums.apply(batch, batch_id)
+        marked = summed.withColumn("_starts", F.col("_last").isNull() | (F.abs(t - F.col("_last")) > self.gap))
+        placed = self.starts.apply(marked, batch_id)
+        ends = placed.groupBy(*self.keys, "session_no").agg(
+            F.max("session_start").alias("session_start"), (F.max_by(t, order) + self.gap).alias("session_end"),
+            *[F.max_by(F.col(f"_{name}") - F.col(f"_{name}_before"), order).alias(name) for name in self.totals])
+        self.log.write(ends, batch_id)
+        return placed.select(*batch.columns, "session_no")
+
+    def sessions(self, spark: SparkSession) -> DataFrame:
+        """One row per session so far: the keys, session_no, session_start, session_end (last row plus gap), totals."""
+        return self.log.current(spark)
+
+
+class RunningBlocks:
+    """Blocks of ``size`` consecutive rows, whichever micro-batches they come in."""
+
+    def __init__(self, path: str, order_by: Sequence[str], size: int):
+        self.size, self.open = size, f"{path}/open"
+        self.numbers = RunningScan(f"{path}/numbers", order_by, [Scan("row_no", "sum", F.lit(1).cast("long"))])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of all blocks that this batch completes, with ``row_no`` and ``block_no`` (both from 1).
+
+        The rows of the block that stays open, fewer than ``size``, are stored for the next batch.
+        """
+        spark = batch.sparkSession
+        rows = self.numbers.apply(batch, batch_id)
+        if batch_id:
+            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(f"{self.open}/{batch_id - 1}"))
+        rows = rows.withColumn("block_no", F.floor((F.col("row_no") - 1) / self.size) + 1)
+        complete = (rows.agg(F.max("row_no")).first()[0] or 0) // self.size
+        (rows.where(F.col("block_no") > complete).drop("block_no").write.mode("overwrite")
+         .parquet(f"{self.open}/{batch_id}"))
+        return rows.where(F.col("block_no") <= complete)
+
+
 def write_batches(path: str, partition_by: Sequence[str] = ()) -> BatchStep:
     """A step that stores each micro-batch as files of its own below ``path``.
 
     Files are in one folder per value of ``partition_by`` and batch.  They show up when the whole batch
     is written, and a batch that runs again replaces its own files only.
     """
-    from pyspark.sql import functions as F
-
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch_id").parquet(path))

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import live
+from eventflow.plans.timed import SESSION_ALL_LINES_SQL
 from eventflow.sources.files import watch_parquet_folder
 from eventflow.streaming.dimensions import ReloadingDimension
 from eventflow.streaming.keyed import delayed_alerts
-from eventflow.streaming.running import start_steps, write_batches
+from eventflow.streaming.running import RunningSessions, start_steps, write_batches
 from eventflow.streaming.word_count import start_with_conf
 from helpers import assert_same_rows, duck
 
@@ -33,6 +34,12 @@ JOBS = {
                   live.VEHICLE_LAST_SEEN_SQL, None),
     "status_counts": ("order_events", "event_seq", live.start_status_counts, live.ORDER_STATUS_COUNTS_SQL,
                       lambda spark, root: spark.read.parquet(f"{root}/changes").drop("batch_id")),
+    "login_sessions": ("login_events", "event_seq", lambda *args, **kw: live.start_login_sessions(*args, **kw)[0],
+                       live.LIVE_LOGIN_SESSIONS_SQL, lambda spark, root: live.login_session_rows(live.UpsertLog(
+                           f"{root}/state/sessions", ["user_name", "session_no"],
+                           ["session_start", "session_end", "attempts", "failures"]).current(spark))),
+    "reading_blocks": ("car_passes", "pass_seq", live.start_reading_blocks, live.LIVE_READING_BLOCKS_SQL,
+                       lambda spark, root: spark.read.parquet(f"{root}/blocks").drop("batch_id")),
 }
 
 
@@ -63,6 +70,52 @@ def test_restarts_and_repeated_batches_change_nothing(spark, small_dir, scratch_
     assert_same_rows(stored(spark, root), duck(small_dir), sql)
 
 
+def test_later_names_never_change_earlier_notices(spark, small_dir, scratch_dir):
+    """Two streams, cut at the same times, give the rows of the whole feeds; a name that comes too late is too late."""
+    feeds = {"car_passes": "arrival_ts", "city_feed": "feed_ts"}
+    tables = {name: spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")) for name in feeds}
+    root = os.path.join(scratch_dir, "out")
+
+    def run():
+        passes, messages = (watch_parquet_folder(spark, os.path.join(scratch_dir, name), tables[name].schema) for name in feeds)
+        live.start_speeding_notices(passes, messages, root, available_now=True).awaitTermination()
+        return spark.read.parquet(f"{root}/notices").drop("batch_id")
+
+    for since, until in (("2024-01-01", "2024-05-08 12:00:00"), ("2024-05-08 12:00:00", "2025-01-01")):
+        for name, at in feeds.items():
+            part = tables[name].where((F.col(at) >= since) & (F.col(at) < until))
+            part.coalesce(1).write.mode("append").parquet(os.path.join(scratch_dir, name))
+        found = run()
+    assert_same_rows(found, duck(small_dir), live.LIVE_SPEEDING_NOTICES_SQL)
+    # A message made up for the test: it renames every city from the first day on, but arrives last.
+    renamed = tables["car_passes"].select("city_id").distinct().where("city_id is not null").select(
+        F.lit(1 << 40).alias("feed_offset"), F.to_timestamp(F.lit("2024-05-06")).alias("feed_ts"),
+        F.concat("city_id", F.lit(" Renamed")).alias("line"))
+    renamed = renamed.select(*[F.col(c.name).cast(c.dataType) for c in tables["city_feed"].schema])
+    renamed.coalesce(1).write.mode("append").parquet(os.path.join(scratch_dir, "city_feed"))
+    last = tables["car_passes"].where("speed > 120 and city_id is not null and car_id <> '00000000'").limit(1)
+    last.withColumn("pass_seq", F.lit(-1).cast("long")).coalesce(1).write.mode("append").parquet(
+        os.path.join(scratch_dir, "car_passes"))
+    found = run()
+    assert [r["city"] for r in found.where("pass_seq = -1").collect()] == ["Renamed"]
+    assert_same_rows(found.where("pass_seq <> -1"), duck(small_dir), live.LIVE_SPEEDING_NOTICES_SQL)
+
+
+def test_sessions_of_all_lines_over_several_batches(spark, small_dir, scratch_dir):
+    lines = spark.read.parquet(os.path.join(small_dir, "timed_lines.parquet")).select(
+        "line_seq", "line", F.unix_millis("arrival_ts").alias("pt")).orderBy("line_seq").toPandas()
+    sessions = RunningSessions(os.path.join(scratch_dir, "state"), ["line_seq"], "pt", 10_000, {"n": F.lit(1).cast("long")})
+    store = write_batches(os.path.join(scratch_dir, "rows"))
+    cuts = [0, 7, 8, len(lines) // 2, len(lines) // 2, len(lines)]
+    schema = "line_seq long, line string, pt long"
+    for i, (start, stop) in enumerate(zip(cuts, cuts[1:])):
+        batch = spark.createDataFrame(list(lines[start:stop].itertuples(index=False, name=None)), schema)
+        store(sessions.apply(batch, i), i)
+    rows = spark.read.parquet(os.path.join(scratch_dir, "rows"))
+    found = rows.join(sessions.sessions(spark), "session_no").select("line_seq", "session_start", "session_end", "line")
+    assert_same_rows(found, duck(small_dir), SESSION_ALL_LINES_SQL)
+
+
 def test_reloaded_names_apply_to_later_rows_only(spark, scratch_dir):
     watched, root, now = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "out"), [0.0]
     versions = [[("1", "Aa"), ("2", "Bb")], [("1", "New")], [("1", "Too soon")]]

@@ -3,9 +3,10 @@
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from eventflow.operators.ordering import Scan, scan
+from eventflow.operators.ordering import Scan, aggregate_changelog, scan
 
 
 def _brute(rows):
@@ -118,3 +119,22 @@ def test_running_fingerprint(spark):
     for seq, key, value in rows:
         assert found[seq] == (state[key], state[key] ^ value)
         state[key] ^= value
+
+
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_changelog_of_several_aggregates(spark, buckets):
+    rng = random.Random(5)
+    rows = [(i, rng.choice(["a", "a", "b", None]), rng.choice([None, 0, 3, 7, -2])) for i in range(80)]
+    df = spark.createDataFrame(rows, "seq long, k string, v long").repartition(3)
+    specs = [Scan("total", "sum", F.col("v")), Scan("top", "max", F.col("v"))]
+    found = aggregate_changelog(df, ["seq"], specs, ["k"], buckets=buckets).collect()
+    want, held = [], {}
+    for seq, k, v in rows:
+        total, top = held.get(k, (None, None))
+        new = (total, top) if v is None else ((total or 0) + v, v if top is None else max(top, v))
+        if k not in held:
+            want.append((seq, k, v, True, *new))
+        elif new != held[k]:
+            want += [(seq, k, v, False, *held[k]), (seq, k, v, True, *new)]
+        held[k] = new
+    assert sorted(map(tuple, found), key=str) == sorted(want, key=str)

@@ -1,6 +1,11 @@
 """Extension points on small rows built here."""
 
+import os
+import uuid
+
 import pandas as pd
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from eventflow.operators.udf import (
@@ -45,6 +50,29 @@ def test_resource_opened_once_per_task(spark):
     assert opened.value == 4
 
 
+@pytest.mark.parametrize("fails", [False, True])
+def test_resource_is_closed_even_after_an_error(spark, scratch_dir, fails):
+    def fn(path, batch):
+        if fails:
+            raise ValueError("made up for the test")
+        return batch
+
+    def open_resource():
+        path = os.path.join(scratch_dir, uuid.uuid4().hex)
+        open(path, "w").close()
+        return path
+
+    rows = map_with_resource(spark.range(0, 40, 1, 1), open_resource, fn, "id long",
+                             close_resource=lambda path: os.rename(path, f"{path}.closed"))
+    if fails:
+        with pytest.raises(PythonException, match="made up for the test"):
+            rows.collect()
+    else:
+        assert len(rows.collect()) == 40
+    opened = os.listdir(scratch_dir)
+    assert opened and all(name.endswith(".closed") for name in opened)
+
+
 def test_custom_aggregates_with_hot_key_and_nulls(spark):
     rows = [("hot", i) for i in range(500)] + [("cold", 3), ("cold", None), (None, 7)]
     df = spark.createDataFrame(rows, "k string, v long").repartition(5)
@@ -58,6 +86,20 @@ def test_custom_aggregates_with_hot_key_and_nulls(spark):
     assert biggest == {"hot": 499, "cold": 3, None: 7}
 
 
+def test_batch_accumulators_run_once_per_key(spark):
+    rows = [(("a", "b", None)[i % 3], i % 2 or None, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, m long, v long").repartition(2)
+    acc = Accumulator(create=lambda: (0, 0), add=None, merge=lambda a, b: (a[0] + b[0], a[1] + b[1]), result=lambda a: a,
+                      add_rows=lambda a, part: (a[0] + 1, a[1] + sum(part.column("v").to_pylist())))
+    found = {(r["k"], r["m"]): (r["calls"], r["total"])
+             for r in aggregate_with(df, ["k", "m"], ["v"], acc, "calls long, total long").collect()}
+    want = {}
+    for k, m, v in rows:
+        want[k, m] = want.get((k, m), 0) + v
+    assert {key: total for key, (_, total) in found.items()} == want
+    assert all(calls <= 2 for calls, _ in found.values())
+
+
 def test_window_function_gets_bounds_and_rows(spark):
     df = spark.createDataFrame([("a", 1000, 5), ("a", 4000, 7), ("a", 6000, 1)],
                                "k string, t long, v long")
@@ -72,15 +114,13 @@ def test_window_function_gets_bounds_and_rows(spark):
 
 
 def test_tasks_open_only_the_first_city_file(spark, small_dir, monkeypatch):
-    from eventflow.plans import extensions
+    from eventflow.plans import extensions, traffic
 
     opened = []
     resource = extensions._city_file_resource
     monkeypatch.setattr(extensions, "_city_file_resource", lambda path: opened.append(path) or resource(path))
-    want = sorted(map(tuple, extensions.static_city_lookup(spark, small_dir).collect()), key=str)
+    want = sorted(map(tuple, traffic.static_city_lookup(spark, small_dir).collect()), key=str)
     assert sorted(map(tuple, extensions.map_with_resource(spark, small_dir).collect()), key=str) == want
     first = extensions.first_city_file(spark, small_dir).count()
     assert spark.read.parquet(opened[0]).count() == first < spark.read.parquet(f"{small_dir}/city_files.parquet").count()
-    monkeypatch.setattr(extensions, "RESOURCE_BYTES", 1)
-    assert sorted(map(tuple, extensions.map_with_resource(spark, small_dir).collect()), key=str) == want
     assert len(opened) == 1
