@@ -138,3 +138,22 @@ def test_changelog_of_several_aggregates(spark, buckets):
             want += [(seq, k, v, False, *held[k]), (seq, k, v, True, *new)]
         held[k] = new
     assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
+
+
+def test_running_lists_of_a_busy_key_come_from_several_tasks(spark):
+    from eventflow.operators.ordering import running_lists
+
+    rng = random.Random(4)
+    rows = [(i, "busy" if i % 2 else rng.choice("ab"), rng.randint(0, 99), rng.choice("xyz")) for i in range(12_000)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "seq long, k string, t long, v string")
+    kept = df.where("k = 'busy'").union(df.where("seq < 300 and k <> 'busy'"))
+    found = running_lists(kept, "k", "seq", ["t", "seq"], "v", "path").where("seq < 300 or seq > 11900")
+    got = found.withColumn("task", F.spark_partition_id()).collect()
+    want = {}
+    for seq, k, _, _ in rows:
+        if seq < 300 or seq > 11_900 and k == "busy":
+            want[seq] = (k, [v for _, s, v in sorted((t, s, v) for s, other, t, v in rows if other == k and s <= seq)])
+    assert len(got) == len(want)
+    assert {r["seq"]: (r["k"], r["path"]) for r in got} == want
+    assert len({r["task"] for r in got if r["k"] == "busy"}) > 1
