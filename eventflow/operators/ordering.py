@@ -384,8 +384,8 @@ def distinct_rank(df: DataFrame, col: str, rank_col: str = "rank",
 
 
 def gap_sessions(df: DataFrame, partition_by: Sequence[str], t_col: str, tie_col: str,
-                 gap: int, start_col: str = "session_start", buckets: int | None = None
-                 ) -> DataFrame:
+                 gap: int, start_col: str = "session_start", buckets: int | None = None,
+                 tasks: int | None = None) -> DataFrame:
     """Start of each row's gap session per key, in one pass over the rows.
 
     Rows of a key ordered by ``(t_col, tie_col)`` belong to one session while
@@ -394,7 +394,8 @@ def gap_sessions(df: DataFrame, partition_by: Sequence[str], t_col: str, tie_col
     Per (key, bucket) the summary holds the first and last time and the latest
     session start decided inside the bucket; two small windows over the summaries
     give each bucket the last time and last session start before it, and the rows
-    are shuffled only once.
+    are shuffled only once.  ``tasks`` is the number of tasks that sort them, so a caller who knows the
+    size of ``df`` can bound the memory of each; without it Spark's settings decide.
     """
     from pyspark.sql import Window
 
@@ -404,6 +405,8 @@ def gap_sessions(df: DataFrame, partition_by: Sequence[str], t_col: str, tie_col
     if keys:
         staged = staged.withColumn("_gap_key", F.struct(*[F.col(k) for k in keys]))
         part = [F.col("_gap_key")]
+    if tasks:
+        staged = staged.repartition(tasks, *part, F.col(BUCKET_COL))
     t = F.col(t_col)
     w = Window.partitionBy(*part, F.col(BUCKET_COL)).orderBy(t, F.col(tie_col))
     rows = staged.withColumn("_prev_in", F.lag(t).over(w))

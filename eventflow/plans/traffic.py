@@ -26,13 +26,15 @@ from eventflow.operators.lookups import (
     parse_key_value_lines,
     validity_intervals,
 )
-from eventflow.operators.ordering import Scan, gap_sessions, running_lists, scan
+from eventflow.operators.ordering import Scan, default_buckets, gap_sessions, running_lists, scan
 from eventflow.operators.watermark import TOO_LATE, lateness_status, with_bounded_watermark
 from eventflow.operators.windows import merge_panes, rank_in_windows, tumbling_start
 from eventflow.sources.tables import read_table
 
 UNREAD_PLATE = "00000000"
 SPEEDING_KMH = 120
+# Passes that one task sorts into trips.
+PASSES_PER_TASK = 250_000
 
 # Shared oracle fragments: passes with a parsed event time, and the first city file.
 TIMED_PASSES_SQL = """
@@ -453,12 +455,14 @@ def car_trips(spark: SparkSession, base_dir: str, gap_ms: int = 1_800_000) -> Da
     Columns ``car_id, trip_start_ms, trip_end_ms, passes, max_speed``; the end is
     the last pass plus the gap.  Trip starts come from the gap-session pass
     per car in event-time order (``ordering.gap_sessions``, one
-    shuffle of the passes), then trips are aggregated.
+    shuffle of the passes), then trips are aggregated.  The number of tasks grows with the
+    passes, so the memory of a task does not.
     """
+    tasks = max(default_buckets(passes(spark, base_dir)), -(-passes(spark, base_dir).count() // PASSES_PER_TASK))
     p = (timed_passes(spark, base_dir).where(F.col("car_id") != UNREAD_PLATE)
          .select("pass_seq", "car_id", "t", "speed"))
-    marked = gap_sessions(p, ["car_id"], "t", "pass_seq", gap_ms, start_col="trip_start_ms")
-    return (marked.groupBy("car_id", "trip_start_ms")
+    marked = gap_sessions(p, ["car_id"], "t", "pass_seq", gap_ms, start_col="trip_start_ms", tasks=tasks)
+    return (marked.repartition(tasks, "car_id", "trip_start_ms").groupBy("car_id", "trip_start_ms")
             .agg((F.max("t") + gap_ms).alias("trip_end_ms"), F.count(F.lit(1)).alias("passes"),
                  F.max("speed").alias("max_speed")))
 
