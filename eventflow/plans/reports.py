@@ -122,10 +122,13 @@ def load_arrival_day(passes: DataFrame, day: date, root: str) -> None:
     spark = passes.sparkSession
     write = lambda rows, name, *keys: (rows.withColumn("load_day", F.lit(day)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy(*keys, "load_day").parquet(f"{root}/{name}"))
-    timed = passes.withColumn("t", exact_time_ms("event_time")).where(
-        F.col("t").isNotNull() & (utc_day(F.unix_millis("arrival_ts")) == F.lit(day)))
+    # Files and row groups without a record of the day are skipped, and no other record's time is parsed.
+    midnight = (day - date(1970, 1, 1)).days * DAY_MS
+    arrived = passes.where((F.col("arrival_ts") >= F.timestamp_millis(F.lit(midnight)))
+                           & (F.col("arrival_ts") < F.timestamp_millis(F.lit(midnight + DAY_MS))))
+    timed = arrived.withColumn("t", exact_time_ms("event_time")).where(F.col("t").isNotNull())
     new = timed.groupBy(*PASS).agg(F.min_by("city_id", "pass_seq").alias("city_id"), utc_day(F.first("t")).alias("day"))
-    days = [r["day"] for r in new.select("day").distinct().collect()]
+    days = [r["day"] for r in timed.select(utc_day(F.col("t")).alias("day")).distinct().collect()]
     if is_written(spark, f"{root}/passes"):
         old = spark.read.parquet(f"{root}/passes").where((F.col("load_day") < F.lit(day)) & F.col("day").isin(days))
         new = new.join(old, [new[c].eqNullSafe(old[c]) for c in PASS], "left_anti")
