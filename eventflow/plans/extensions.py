@@ -315,6 +315,8 @@ def window_apply(spark: SparkSession, base_dir: str, size_ms: int = 86_400_000)
 # ---------------------------------------------------------------- keyed process
 # State store that keyed processors with timers run on.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Order events that share a key, and so the calls that a key takes.
+EVENTS_PER_BLOCK = 1_000
 
 
 KEYED_PROCESS_SQL = ORDER_TIMEOUT_SQL
@@ -325,12 +327,14 @@ def keyed_process(spark: SparkSession, base_dir: str, timeout_ms: int = 9_000) -
 
     Columns ``oid, status, create_ms, pay_ms``, the same rows as ``order_timeout``.  The recorded
     events are replayed as a stream; per order the processor keeps the creation time in keyed state
-    and a timer at the deadline.  The end of the feed passes all deadlines that are left.
+    until a timer passes its deadline.  Orders are keyed in blocks of about ``EVENTS_PER_BLOCK`` events,
+    so the number of keys grows with the feed.  The end of the feed passes all deadlines that are left.
     """
     from eventflow.sources.files import watch_parquet_folder
     from eventflow.streaming.keyed import (
         ORDER_OUTPUT_SCHEMA,
         OrderTimeoutProcessor,
+        order_block,
         recorded_order_feed,
         run_keyed,
     )
@@ -339,8 +343,11 @@ def keyed_process(spark: SparkSession, base_dir: str, timeout_ms: int = 9_000) -
     root = scratch_path(spark, "keyed-process")
     feed = recorded_order_feed(read_table(spark, base_dir, "order_events"), timeout_ms)
     feed.write.parquet(f"{root}/feed")
-    out = run_keyed(watch_parquet_folder(spark, f"{root}/feed", feed.schema), "oid",
-                    OrderTimeoutProcessor(timeout_ms), ORDER_OUTPUT_SCHEMA, event_time_col="feed_ts")
+    n_blocks = spark.read.schema(feed.schema).parquet(f"{root}/feed").count() // EVENTS_PER_BLOCK + 1
+    events = (watch_parquet_folder(spark, f"{root}/feed", feed.schema)
+              .withColumn("block", order_block("oid", n_blocks)))
+    out = run_keyed(events, "block", OrderTimeoutProcessor(timeout_ms), ORDER_OUTPUT_SCHEMA,
+                    event_time_col="feed_ts")
     writer = (out.writeStream.format("parquet").option("path", f"{root}/out")
               .option("checkpointLocation", f"{root}/checkpoint").outputMode("append")
               .trigger(availableNow=True))

@@ -1,7 +1,7 @@
 """Per-key logic with state and timers, run by ``transformWithStateInPandas``.
 
 :class:`OrderTimeoutProcessor` is the keyed process behind payment timeouts: per
-order it holds the creation time, arms an event-time timer at the deadline, and
+order it holds the creation time, waits for the deadline with an event-time timer, and
 reports payments and expired deadlines.  :func:`run_keyed` applies any
 ``StatefulProcessor`` to a stream or a table of events; rows of one key are
 sorted by the arrival sequence before the processor sees them.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import (
     ExpiredTimerInfo,
@@ -29,10 +29,13 @@ ORDER_OUTPUT_SCHEMA = "oid long, status string, create_ms long, pay_ms long"
 class OrderTimeoutProcessor(StatefulProcessor):
     """Pair ``create`` with ``pay`` per order, with a timeout ``timeout_ms`` after creation.
 
-    A ``create`` without held state holds the order and arms a timer at the
-    deadline.  A ``pay`` with state reports ``paid_on_time`` (before the deadline,
-    disarming the timer) or ``paid_late``.  Any other event clears state and
-    timer.  When the timer fires the order is reported as ``timeout``.
+    A ``create`` without held state holds the order until its deadline.  A ``pay`` with state
+    reports ``paid_on_time`` (before the deadline, which is then off) or ``paid_late``.  Any other
+    event drops the order.  An order whose deadline passes is reported as ``timeout``.
+
+    The key is the order or anything that keeps an order's rows together, such as
+    :func:`order_block`: each order has its own entry in the key's state, and the key's timer
+    stands at the next deadline among them.
 
     Timers fire only after a micro-batch.  Rows may carry ``wm_before``, the watermark just
     before them; a deadline that it has passed is then reported before the row is handled,
@@ -44,59 +47,85 @@ class OrderTimeoutProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.order = handle.getValueState("order", "create_ms long, armed boolean")
-
-    def _disarm(self) -> None:
-        for t in list(self.handle.listTimers()):
-            self.handle.deleteTimer(t)
+        self.orders = handle.getValueState(
+            "orders", "oid array<long>, create_ms array<long>, armed array<boolean>, timer_ms long")
+
+    def _held(self) -> tuple[dict, int | None]:
+        """Creation time and whether the deadline is still open, by order; and the time of the key's timer."""
+        state = self.orders.get()
+        if state is None:
+            return {}, None
+        oids, created, armed, timer_ms = state
+        return dict(zip(oids, zip(created, armed))), timer_ms
+
+    def _hold(self, held: dict, timer_ms: int | None) -> None:
+        """Store the orders and move the key's timer from ``timer_ms`` to their next deadline."""
+        next_ms = min((create_ms + self.timeout_ms for create_ms, armed in held.values() if armed), default=None)
+        if next_ms != timer_ms:
+            if timer_ms is not None:
+                self.handle.deleteTimer(timer_ms)
+            if next_ms is not None:
+                self.handle.registerTimer(next_ms)
+        if held:
+            created, armed = zip(*held.values())
+            self.orders.update((list(held), list(created), list(armed), next_ms))
+        else:
+            self.orders.clear()
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
                         timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows)).sort_values("event_seq")
-        oid = key[0]
+        held, timer_ms = self._held()
         out = []
-        marks = batch["wm_before"] if "wm_before" in batch else [float("-inf")] * len(batch)
-        for kind, event_ms, mark in zip(batch["event_type"], batch["event_ms"], marks):
-            held = self.order.exists()
-            if held:
-                create_ms, armed = self.order.get()
-                if armed and mark >= create_ms + self.timeout_ms:
-                    out.append((oid, "timeout", create_ms, None))
-                    self._disarm()
-                    self.order.update((create_ms, False))
-            if kind == "create" and not held:
-                self.order.update((int(event_ms), True))
-                self.handle.registerTimer(int(event_ms) + self.timeout_ms)
-            elif kind == "pay" and held:
-                create_ms, armed = self.order.get()
+        marks = batch["wm_before"].tolist() if "wm_before" in batch else [float("-inf")] * len(batch)
+        for oid, kind, event_ms, mark in zip(batch["oid"].tolist(), batch["event_type"],
+                                             batch["event_ms"].tolist(), marks):
+            create_ms, armed = held.get(oid, (None, False))
+            if armed and mark >= create_ms + self.timeout_ms:
+                out.append((oid, "timeout", create_ms, None))
+                held[oid] = (create_ms, False)
+            if kind == "create" and create_ms is None:
+                held[oid] = (event_ms, True)
+            elif kind == "pay" and create_ms is not None:
                 if event_ms < create_ms + self.timeout_ms:
-                    out.append((oid, "paid_on_time", create_ms, int(event_ms)))
-                    if armed:
-                        self._disarm()
-                        self.order.update((create_ms, False))
+                    out.append((oid, "paid_on_time", create_ms, event_ms))
+                    held[oid] = (create_ms, False)
                 else:
-                    out.append((oid, "paid_late", create_ms, int(event_ms)))
+                    out.append((oid, "paid_late", create_ms, event_ms))
             else:
-                if held:
-                    self._disarm()
-                    self.order.clear()
+                held.pop(oid, None)
+        self._hold(held, timer_ms)
         if out:
-            found = pd.DataFrame(out, columns=["oid", "status", "create_ms", "pay_ms"])
-            yield found.astype({"pay_ms": "Int64"})
+            yield _order_reports(out)
 
     def handleExpiredTimer(self, key, timerValues: TimerValues,
                            expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.order.exists():
-            create_ms, armed = self.order.get()
-            if armed:
-                self.order.update((create_ms, False))
-                yield pd.DataFrame([(key[0], "timeout", create_ms, None)],
-                                   columns=["oid", "status", "create_ms", "pay_ms"])
+        held, _ = self._held()
+        passed_ms = max(timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs())
+        due = {oid: create_ms for oid, (create_ms, armed) in held.items()
+               if armed and create_ms + self.timeout_ms <= passed_ms}
+        held.update((oid, (create_ms, False)) for oid, create_ms in due.items())
+        self._hold(held, None)  # the timer that fired is removed after this call
+        if due:
+            yield _order_reports([(oid, "timeout", create_ms, None) for oid, create_ms in due.items()])
 
     def close(self) -> None:
         return None
 
 
+def _order_reports(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=["oid", "status", "create_ms", "pay_ms"]).astype({"pay_ms": "Int64"})
+
+
+def order_block(oid: str, n_blocks: int) -> Column:
+    """The block, of ``n_blocks``, that the order in column ``oid`` belongs to.
+
+    Each key of a stateful stream costs several calls between Spark and Python per micro-batch, each far
+    dearer than handling an event.  Keyed by blocks of some hundred orders, a stream shares them.
+    """
+    return F.pmod(F.xxhash64(oid), F.lit(n_blocks))
+
+
 class DelayedAlertProcessor(StatefulProcessor):
     """One alert per key a fixed time after its rows came in, by the clock of the stream.
 
