@@ -6,6 +6,7 @@ Each job has a ``start_`` function for a stream of feed records in arrival order
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -82,6 +83,8 @@ def start_traffic_archive(passes: DataFrame, root: str, delay_ms: int = 5_000, a
     keep_hours, keep_late = write_batches(f"{root}/hours", ["bucket"]), write_batches(f"{root}/late")
 
     def archive(batch: DataFrame, batch_id: int) -> None:
+        # The ordered scan goes over the batch several times.  On disk, the batch takes no memory from its tasks.
+        batch.persist(StorageLevel.DISK_ONLY)
         end = window_start(F.col("t"), HOUR_MS) + HOUR_MS
         bucket = F.date_format(F.timestamp_millis("t"), "yyyy-MM-dd--HH")
         marked = newest.apply(batch, batch_id).select(
@@ -89,6 +92,7 @@ def start_traffic_archive(passes: DataFrame, root: str, delay_ms: int = 5_000, a
         marked.persist()
         columns = [c for c in marked.columns if c not in {"t", "late"}]
         keep_late(marked.where("late").select(columns), batch_id)
+        batch.unpersist()
         first = F.min_by(F.struct(*columns), "pass_seq").alias("first")
         readings = marked.where("not late").groupBy(*same, "speed").agg(first).select("first.*")
         if batch_id and is_written(batch.sparkSession, f"{root}/hours"):

@@ -70,6 +70,30 @@ def test_restarts_and_repeated_batches_change_nothing(spark, small_dir, scratch_
     assert_same_rows(stored(spark, root), duck(small_dir), sql)
 
 
+def test_archive_reads_each_record_once(spark, scratch_dir):
+    # Passes made up for the test: a redelivered one, null fields, a time that can't be read, and one for a closed hour.
+    rows = [(1, "1", "A", "2024-05-06 10:00:00", 50, "7"), (2, "1", "A", "2024-05-06 10:00:00", 50, None),
+            (3, "1", "B", "2024-05-06 10:59:59", None, "7"), (4, "1", "B", "2024-05-06 10:59:59", None, "7"),
+            (5, "2", None, None, 60, "7"), (6, "2", "C", "no time", 60, "7"), (7, "2", "C", "2024-05-06 11:00:05", 60, None),
+            (8, "2", None, "2024-05-06 10:30:00", 60, "7"), (9, "2", None, "2024-05-06 11:30:00", None, None)]
+    watched, root = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "out")
+    schema = "pass_seq long, monitor_id string, car_id string, event_time string, speed long, city_id string"
+    spark.createDataFrame(rows, schema).withColumn("arrival_ts", F.current_timestamp()).coalesce(1).write.parquet(watched)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    feed = watch_parquet_folder(spark, watched, f"{schema}, arrival_ts timestamp")
+    feed = feed.withColumn("event_time", F.udf(counted, "string").asNondeterministic()("event_time"))
+    live.start_traffic_archive(feed, root, available_now=True).awaitTermination()
+    assert sorted((r[0], r[-2], r[-1]) for r in stored_archive(spark, root).collect()) == [
+        (1, "2024-05-06--10", False), (3, "2024-05-06--10", False), (7, "2024-05-06--11", False),
+        (8, "2024-05-06--10", True), (9, "2024-05-06--11", False)]
+    assert read.value == len(rows)
+
+
 def test_later_names_never_change_earlier_notices(spark, small_dir, scratch_dir):
     """Two streams, cut at the same times, give the rows of the whole feeds; a name that comes too late is too late."""
     feeds = {"car_passes": "arrival_ts", "city_feed": "feed_ts"}
