monitor_pair_travel_time: shuffle the passes once, by plate

Symptom: 3.4 million passes (a 69 MB table) caused 524 MB of shuffle.
Evidence: passes were shuffled to remove repeats, once more for the range boundaries, again by plate and time range, and nearly as many range summaries were shuffled for a join.
Fix: each plate's passes go to one task, which removes repeats and orders them. Only plates with more than 50,000 passes still use the scan over time ranges. cloned_plates shares this code.
Effect: at 1 GB of input CPU 1655 -> 1094 s, shuffle 6.70 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.80 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 671 -> 570 MB; at 6 GB of input CPU 8288 -> 5017 s, shuffle 40.81 -> 10.04 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 10.81 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 1484 -> 1127 s, shuffle 5.96 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.70 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 671 -> 570 MB.

@@ -193,19 +193,22 @@ def scan(df: DataFrame, order_by: Sequence[str], specs: Sequence[Scan],
     order = [F.col(c) for c in order_by]
     staged = df if bucketed else with_order_buckets(df, order_by[0], buckets)
     value_cols = {f"_scan_v_{s.name}": s.value for s in specs}
-    if keys:
+    whole = buckets == 1 and not bucketed
+    # Keys scanned whole need no join, and rows that already lie together by key are not shuffled again.
+    part = [F.col(k) for k in keys]
+    if keys and not whole:
         # One struct key: never null itself, equal when all fields are equal or
         # both null, and the same expression partitions the window, the summary
         # aggregate and the join, so the rows are shuffled only once.
-        value_cols["_scan_key"] = F.struct(*[F.col(k) for k in keys])
+        value_cols["_scan_key"] = F.struct(*part)
+        part = [F.col("_scan_key")]
     staged = staged.withColumns(value_cols)
-    part = [F.col("_scan_key")] if keys else []
 
     w_rows = Window.partitionBy(*part, F.col(BUCKET_COL)).orderBy(*order)
     within = {f"_scan_in_{s.name}": _window_value(s, F.col(f"_scan_v_{s.name}"), w_rows)
               for s in specs}
     rows = staged.withColumns(within)
-    if buckets == 1 and not bucketed:
+    if whole:
         # Nothing lies before the only bucket.
         none = {s.name: F.lit(None).cast(rows.schema[f"_scan_in_{s.name}"].dataType) for s in specs}
         return (rows.withColumns({s.name: _combine(s, F.col(f"_scan_in_{s.name}"), none[s.name]) for s in specs})
